@@ -22,7 +22,7 @@ from postflow.functions.text import (
     tags_to_set,
     utc_date,
 )
-from postflow.functions.validation import rejection_reason, typed_post_fields
+from postflow.functions.validation import judge, reasons
 
 __all__ = [
     "JSON_READ_OPTIONS",
@@ -38,6 +38,6 @@ __all__ = [
     "strip_braces",
     "tags_to_set",
     "utc_date",
-    "rejection_reason",
-    "typed_post_fields",
+    "judge",
+    "reasons",
 ]

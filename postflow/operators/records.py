@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.json import json_records, parse_post, post_fields, post_is_corrupt, starts_object
 from postflow.functions.text import decode_utf8
+from postflow.operators.spread import spread_small_input
 from postflow.schemas import POST_FIELDS
 
 
@@ -23,7 +24,7 @@ def landed_records(
     With ``outer``, a file without records still gives one row, with NULL ``pos``.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    exploded = files.select(
+    exploded = spread_small_input(files).select(
         "path",
         *keep,
         explode(json_records(F.col("content"))).alias("pos", "record_text"),
@@ -48,7 +49,7 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     Columns: ``topic, partition, offset, timestamp``, the ``keep`` columns,
     ``payload``, the eleven fields, ``corrupt``.
     """
-    decoded = messages.select(
+    decoded = spread_small_input(messages).select(
         "topic", "partition", "offset", "timestamp", *keep, decode_utf8(F.col("value")).alias("payload")
     )
     parsed = decoded.withColumn("parsed", parse_post(F.col("payload")))

@@ -1,0 +1,20 @@
+"""Spreading a small input over the cluster's cores before CPU-heavy parsing.
+
+A few small files scan as a few tasks, however many cores there are.  Before
+per-row JSON work, such an input is dealt round-robin over the session's
+default parallelism; an input that already has that many partitions, as any
+large input does, passes through unchanged, without a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

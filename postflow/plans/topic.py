@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.json import starts_object
 from postflow.functions.text import decode_utf8
-from postflow.functions.validation import rejection_reason
+from postflow.functions.validation import reasons
 from postflow.operators.cleaning import clean_posts
 from postflow.operators.latest import latest_per_key
 from postflow.operators.records import message_records, quarantine
@@ -38,9 +38,8 @@ def flatten_with_time(messages: DataFrame) -> DataFrame:
 
 def validate_payloads(messages: DataFrame) -> DataFrame:
     """Each message judged by the API's rules: ``accepted`` and the first ``reason``."""
-    payload = decode_utf8(F.col("value"))
-    reason = rejection_reason(payload)
-    judged = messages.select(*POSITION, reason.alias("reason"))
+    payloads = messages.select(*POSITION, decode_utf8(F.col("value")).alias("payload"))
+    judged = reasons(payloads, "payload", POSITION)
     return judged.select(*POSITION, F.col("reason").isNull().alias("accepted"), "reason")
 
 
