@@ -167,17 +167,16 @@ def catch_up_days(serving: DataFrame, files: DataFrame, from_day: str, run_dir:
     pending = files.where(F.col("ingest_date") >= F.lit(from_day).cast("date"))
     if last is not None:
         pending = pending.where(F.col("ingest_date") > F.lit(last).cast("date"))
-    good = good_records(pending)
-    days = [r[0] for r in good.select(F.date_format("ingest_date", "yyyy-MM-dd")).distinct().collect()]
+    # One row per calendar day: the list of pending days is small whatever the data size.
+    days = sorted(r[0] for r in pending.select(F.date_format("ingest_date", "yyyy-MM-dd")).distinct().collect())
     if not days:
-        return current if table.current_version() is not None else table.write(current)
+        return current
     latest = latest_per_key(
-        good, ["index"], ["ingest_date", *LANDED_ORDER], [*POST_FIELDS, "landed_at"]
+        good_records(pending), ["index"], ["ingest_date", *LANDED_ORDER], [*POST_FIELDS, "landed_at"]
     ).withColumnRenamed("landed_at", "written_at")
     rows = _as_serving(clean_posts(latest, keep=("written_at",)).select(*CLEANED_COLUMNS, "written_at"))
     result = table.write(upsert(current, rows))
-    for day in sorted(days):
-        log.record(day)
+    log.record(days)
     return result
 
 
@@ -195,12 +194,17 @@ def write_daily_tables(files: DataFrame, root: str, base: str = "posts") -> Data
     new = day_rows.withColumn("table", table_name).drop("written_at")
     stored_schema = T.StructType(new.schema.fields)
     existing = read_parquet_or_empty(spark, root, stored_schema)
-    existing = existing.join(new.select("table").distinct(), "table", "left_semi")
-    both = existing.select(*new.columns).withColumn("_update", F.lit(0)).unionByName(
-        new.withColumn("_update", F.lit(1))
-    )
-    merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns)
-    merged = merged.select(*new.columns).checkpoint(eager=True)
+    if existing.isEmpty():
+        merged = new
+    else:
+        # Rows of the days being rewritten, merged with the new rows; the merge is
+        # checkpointed so the overwrite never reads the folder it replaces.
+        existing = existing.join(new.select("table").distinct(), "table", "left_semi")
+        both = existing.select(*new.columns).withColumn("_update", F.lit(0)).unionByName(
+            new.withColumn("_update", F.lit(1))
+        )
+        merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns)
+        merged = merged.select(*new.columns).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -113,6 +113,8 @@ class AppliedLog:
     def last(self) -> str | None:
         return read_parquet_or_empty(self.spark, self.path, self._SCHEMA).agg(F.max("unit")).first()[0]
 
-    def record(self, unit: str) -> None:
-        row = self.spark.createDataFrame([(unit, _now())], self._SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+    def record(self, units: list[str]) -> None:
+        """Append the applied units in one write."""
+        at = _now()
+        rows = self.spark.createDataFrame([(u, at) for u in units], self._SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path)
