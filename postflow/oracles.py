@@ -1,7 +1,36 @@
 """SQL statements of what some jobs return, written for DuckDB over the same tables.
 
 Each statement lives beside the job it states; this module only gathers them
-by job name so that tests can run every one against its job.
+by job name, so that tests can run every one against its job.  The tables are
+views named after their files: ``posts``, ``serving_posts``, ``stream_posts``
+and ``topic_messages``.
 """
 
-BY_QUERY: dict[str, str] = {}
+from postflow.plans import posts, serving, stream_table, topic
+
+BY_QUERY: dict[str, str] = {
+    "preview_serving": serving.PREVIEW_SERVING_SQL,
+    "preview_serving_narrow": serving.PREVIEW_SERVING_NARROW_SQL,
+    "select_serving_narrow": serving.SELECT_SERVING_NARROW_SQL,
+    "page_serving_rows": serving.PAGE_SERVING_ROWS_SQL,
+    "sort_by_category": serving.SORT_BY_CATEGORY_SQL,
+    "sort_by_media_type": serving.SORT_BY_MEDIA_TYPE_SQL,
+    "read_source_table": posts.READ_SOURCE_TABLE_SQL,
+    "page_source_rows": posts.PAGE_SOURCE_ROWS_SQL,
+    "sample_source_with_replacement": posts.SAMPLE_WITH_REPLACEMENT_SQL,
+    "dedup_posts_by_unique_id": posts.DEDUP_BY_UNIQUE_ID_SQL,
+    "duplicate_unique_id_report": posts.DUPLICATE_UNIQUE_IDS_SQL,
+    "strip_braces_text": posts.STRIP_BRACES_SQL,
+    "classify_media_type": posts.CLASSIFY_MEDIA_SQL,
+    "load_source_to_serving": posts.LOAD_TO_SERVING_SQL,
+    "source_serving_diff": posts.SOURCE_SERVING_DIFF_SQL,
+    "dedup_stream_table": stream_table.DEDUP_STREAM_TABLE_SQL,
+    "latest_per_key_stream_table": stream_table.LATEST_STREAM_ROWS_SQL,
+    "reconcile_batch_stream": stream_table.RECONCILE_SQL,
+    "combined_serving_view": stream_table.COMBINED_VIEW_SQL,
+    "stream_table_repeats_by_day": stream_table.REPEATS_BY_DAY_SQL,
+    "read_topic_from_time": topic.READ_FROM_TIME_SQL,
+    "topic_offset_ranges": topic.OFFSET_RANGES_SQL,
+    "late_message_report": topic.LATE_MESSAGES_SQL,
+    "repeated_payloads_report": topic.REPEATED_PAYLOADS_SQL,
+}

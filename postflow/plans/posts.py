@@ -113,3 +113,91 @@ def diff_source_serving(posts: DataFrame, serving: DataFrame) -> DataFrame:
     """Keys missing from the serving table, orphaned in it, or changed."""
     return diff_keyed(load_to_serving(posts), serving, "site_index", SERVING_VALUE_COLUMNS,
                       left_only="missing", right_only="orphan", changed="changed")
+
+
+# What the source-table jobs return, as DuckDB SQL over a ``posts`` view.
+READ_SOURCE_TABLE_SQL = """
+SELECT category, CAST(index AS INTEGER) AS index, unique_id, title, description, follower_count,
+       tag_list, is_image_or_video, image_src, downloaded, save_location
+FROM posts
+"""
+
+PAGE_SOURCE_ROWS_SQL = """
+SELECT category, index, unique_id, title, description, follower_count, tag_list, is_image_or_video,
+       image_src, downloaded, save_location
+FROM posts ORDER BY index LIMIT 10 OFFSET 20
+"""
+
+SAMPLE_WITH_REPLACEMENT_SQL = """
+WITH numbered AS (SELECT *, row_number() OVER (ORDER BY index) - 1 AS ordinal FROM posts),
+     total AS (SELECT count(*) AS n FROM posts),
+     draws AS (
+       SELECT CAST(d AS INTEGER) AS draw_id,
+              CAST('0x' || substr(md5('100:' || CAST(d AS VARCHAR)), 1, 12) AS BIGINT) AS m
+       FROM range(1000) t(d))
+SELECT draw_id, category, index, unique_id, title, description, follower_count, tag_list,
+       is_image_or_video, image_src, downloaded, save_location
+FROM draws CROSS JOIN total JOIN numbered ON numbered.ordinal = draws.m % total.n
+"""
+
+DEDUP_BY_UNIQUE_ID_SQL = """
+SELECT category, index, unique_id, title, description, follower_count, tag_list, is_image_or_video,
+       image_src, downloaded, save_location
+FROM posts
+QUALIFY unique_id IS NULL OR row_number() OVER (PARTITION BY unique_id ORDER BY index) = 1
+"""
+
+DUPLICATE_UNIQUE_IDS_SQL = """
+SELECT unique_id, count(*) AS copies, min(index) AS first_index, list_sort(list(index)) AS indexes,
+       list_filter([
+         CASE WHEN count(DISTINCT category) > 1 OR (count(category) > 0 AND count(category) < count(*)) THEN 'category' END,
+         CASE WHEN count(DISTINCT title) > 1 OR (count(title) > 0 AND count(title) < count(*)) THEN 'title' END,
+         CASE WHEN count(DISTINCT description) > 1 OR (count(description) > 0 AND count(description) < count(*)) THEN 'description' END,
+         CASE WHEN count(DISTINCT follower_count) > 1 OR (count(follower_count) > 0 AND count(follower_count) < count(*)) THEN 'follower_count' END,
+         CASE WHEN count(DISTINCT tag_list) > 1 OR (count(tag_list) > 0 AND count(tag_list) < count(*)) THEN 'tag_list' END,
+         CASE WHEN count(DISTINCT is_image_or_video) > 1 OR (count(is_image_or_video) > 0 AND count(is_image_or_video) < count(*)) THEN 'is_image_or_video' END,
+         CASE WHEN count(DISTINCT image_src) > 1 OR (count(image_src) > 0 AND count(image_src) < count(*)) THEN 'image_src' END,
+         CASE WHEN count(DISTINCT downloaded) > 1 OR (count(downloaded) > 0 AND count(downloaded) < count(*)) THEN 'downloaded' END,
+         CASE WHEN count(DISTINCT save_location) > 1 OR (count(save_location) > 0 AND count(save_location) < count(*)) THEN 'save_location' END
+       ], lambda x: x IS NOT NULL) AS differing
+FROM posts WHERE unique_id IS NOT NULL
+GROUP BY unique_id HAVING count(*) > 1
+"""
+
+STRIP_BRACES_SQL = r"""
+SELECT index, regexp_replace(title, '\{[^{}]*\}', '', 'g') AS title,
+       regexp_replace(description, '\{[^{}]*\}', '', 'g') AS description
+FROM posts
+"""
+
+CLASSIFY_MEDIA_SQL = """
+SELECT index, is_image_or_video,
+       CASE WHEN is_image_or_video IS NULL THEN NULL
+            WHEN contains(is_image_or_video, 'video') THEN 'video' ELSE 'image' END AS media_type
+FROM posts
+"""
+
+LOAD_TO_SERVING_SQL = """
+SELECT index AS site_index, category, title, description, follower_count, is_image_or_video, image_src,
+       list_sort(list_distinct(string_split(tag_list, ','))) AS tags
+FROM posts
+"""
+
+SOURCE_SERVING_DIFF_SQL = """
+WITH src AS (""" + LOAD_TO_SERVING_SQL + """),
+     j AS (SELECT coalesce(s.site_index, v.site_index) AS site_index,
+                  s.site_index IS NOT NULL AS in_src, v.site_index IS NOT NULL AS in_srv,
+                  list_filter([
+                    CASE WHEN s.category IS DISTINCT FROM v.category THEN 'category' END,
+                    CASE WHEN s.title IS DISTINCT FROM v.title THEN 'title' END,
+                    CASE WHEN s.description IS DISTINCT FROM v.description THEN 'description' END,
+                    CASE WHEN s.follower_count IS DISTINCT FROM v.follower_count THEN 'follower_count' END,
+                    CASE WHEN s.is_image_or_video IS DISTINCT FROM v.is_image_or_video THEN 'is_image_or_video' END,
+                    CASE WHEN s.image_src IS DISTINCT FROM v.image_src THEN 'image_src' END,
+                    CASE WHEN s.tags IS DISTINCT FROM v.tags THEN 'tags' END], lambda x: x IS NOT NULL) AS diffs
+           FROM src s FULL OUTER JOIN serving_posts v ON s.site_index = v.site_index)
+SELECT site_index,
+       CASE WHEN NOT in_srv THEN 'missing' WHEN NOT in_src THEN 'orphan' ELSE 'changed' END AS status,
+       CASE WHEN in_src AND in_srv THEN diffs ELSE []::VARCHAR[] END AS changed
+FROM j WHERE NOT in_src OR NOT in_srv OR len(diffs) > 0
+"""

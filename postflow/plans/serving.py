@@ -41,3 +41,40 @@ def sort_by_media_type(serving: DataFrame, n: int = 100) -> DataFrame:
     rows = serving.select("site_index", "is_image_or_video", media_type(F.col("is_image_or_video")).alias("media_type"))
     top = ranked_top(rows, n, ["media_type", "site_index"])
     return top.select("rank", "site_index", "is_image_or_video", "media_type")
+
+
+# What the serving read queries return, as DuckDB SQL over a ``serving_posts`` view.
+PREVIEW_SERVING_SQL = """
+SELECT site_index, category, title, description, follower_count, is_image_or_video, image_src, tags
+FROM serving_posts ORDER BY site_index LIMIT 10
+"""
+
+PREVIEW_SERVING_NARROW_SQL = """
+SELECT site_index, category, title FROM serving_posts ORDER BY site_index LIMIT 10
+"""
+
+SELECT_SERVING_NARROW_SQL = """
+SELECT site_index, category, title FROM serving_posts
+"""
+
+PAGE_SERVING_ROWS_SQL = """
+SELECT site_index, category, title, description, follower_count, is_image_or_video, image_src, tags
+FROM serving_posts ORDER BY site_index LIMIT 10 OFFSET 20
+"""
+
+SORT_BY_CATEGORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category ASC NULLS LAST, site_index) AS INTEGER) AS rank,
+       site_index, category, title
+FROM serving_posts ORDER BY rank LIMIT 100
+"""
+
+SORT_BY_MEDIA_TYPE_SQL = """
+WITH classed AS (
+  SELECT site_index, is_image_or_video,
+         CASE WHEN is_image_or_video IS NULL THEN NULL
+              WHEN contains(is_image_or_video, 'video') THEN 'video' ELSE 'image' END AS media_type
+  FROM serving_posts)
+SELECT CAST(row_number() OVER (ORDER BY media_type ASC NULLS LAST, site_index) AS INTEGER) AS rank,
+       site_index, is_image_or_video, media_type
+FROM classed ORDER BY rank LIMIT 100
+"""

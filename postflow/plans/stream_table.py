@@ -97,3 +97,83 @@ def repeats_by_day(stream: DataFrame) -> DataFrame:
     return per_day.select(
         "day", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "null_key", "keys"
     )
+
+
+# What the stream-table jobs return, as DuckDB SQL over ``stream_posts`` and ``serving_posts`` views.
+DEDUP_STREAM_TABLE_SQL = """
+SELECT DISTINCT category, site_index, title, description, follower_count, tag_list, is_image_or_video,
+       image_src, time_stamp
+FROM stream_posts
+"""
+
+LATEST_STREAM_ROWS_SQL = """
+SELECT * FROM (""" + DEDUP_STREAM_TABLE_SQL + """) d
+WHERE site_index IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY site_index
+  ORDER BY time_stamp DESC, title DESC NULLS LAST, description DESC NULLS LAST, follower_count DESC NULLS LAST,
+           tag_list DESC NULLS LAST, category DESC NULLS LAST, is_image_or_video DESC NULLS LAST,
+           image_src DESC NULLS LAST) = 1
+"""
+
+_STREAM_AS_SERVING = """
+SELECT site_index, category, title, description, follower_count, is_image_or_video, image_src,
+       list_sort(list_distinct(string_split(tag_list, ','))) AS tags, time_stamp
+FROM (""" + LATEST_STREAM_ROWS_SQL + """) l
+"""
+
+RECONCILE_SQL = """
+WITH live AS (""" + _STREAM_AS_SERVING + """),
+     j AS (SELECT coalesce(b.site_index, s.site_index) AS site_index,
+                  b.site_index IS NOT NULL AS in_b, s.site_index IS NOT NULL AS in_s,
+                  list_filter([
+                    CASE WHEN b.category IS DISTINCT FROM s.category THEN 'category' END,
+                    CASE WHEN b.title IS DISTINCT FROM s.title THEN 'title' END,
+                    CASE WHEN b.description IS DISTINCT FROM s.description THEN 'description' END,
+                    CASE WHEN b.follower_count IS DISTINCT FROM s.follower_count THEN 'follower_count' END,
+                    CASE WHEN b.is_image_or_video IS DISTINCT FROM s.is_image_or_video THEN 'is_image_or_video' END,
+                    CASE WHEN b.image_src IS DISTINCT FROM s.image_src THEN 'image_src' END,
+                    CASE WHEN b.tags IS DISTINCT FROM s.tags THEN 'tags' END], lambda x: x IS NOT NULL) AS diffs
+           FROM serving_posts b FULL OUTER JOIN live s ON b.site_index = s.site_index)
+SELECT site_index,
+       CASE WHEN NOT in_s THEN 'batch_only' WHEN NOT in_b THEN 'stream_only' ELSE 'differ' END AS status,
+       CASE WHEN in_b AND in_s THEN diffs ELSE []::VARCHAR[] END AS changed
+FROM j WHERE NOT in_b OR NOT in_s OR len(diffs) > 0
+"""
+
+COMBINED_VIEW_SQL = """
+WITH live AS (""" + _STREAM_AS_SERVING + """),
+     j AS (SELECT b.site_index AS b_key, s.site_index AS s_key,
+                  (s.site_index IS NULL OR b.written_at > s.time_stamp) AS pick_batch,
+                  b.category AS b_category, s.category AS s_category,
+                  b.title AS b_title, s.title AS s_title,
+                  b.description AS b_description, s.description AS s_description,
+                  b.follower_count AS b_follower_count, s.follower_count AS s_follower_count,
+                  b.is_image_or_video AS b_is_image_or_video, s.is_image_or_video AS s_is_image_or_video,
+                  b.image_src AS b_image_src, s.image_src AS s_image_src,
+                  b.tags AS b_tags, s.tags AS s_tags,
+                  b.written_at, s.time_stamp
+           FROM serving_posts b FULL OUTER JOIN live s ON b.site_index = s.site_index)
+SELECT coalesce(b_key, s_key) AS site_index,
+       CASE WHEN pick_batch THEN b_category ELSE s_category END AS category,
+       CASE WHEN pick_batch THEN b_title ELSE s_title END AS title,
+       CASE WHEN pick_batch THEN b_description ELSE s_description END AS description,
+       CASE WHEN pick_batch THEN b_follower_count ELSE s_follower_count END AS follower_count,
+       CASE WHEN pick_batch THEN b_is_image_or_video ELSE s_is_image_or_video END AS is_image_or_video,
+       CASE WHEN pick_batch THEN b_image_src ELSE s_image_src END AS image_src,
+       CASE WHEN pick_batch THEN b_tags ELSE s_tags END AS tags,
+       CASE WHEN pick_batch THEN written_at ELSE time_stamp END AS updated_at,
+       CASE WHEN pick_batch THEN 'batch' ELSE 'stream' END AS source
+FROM j
+"""
+
+REPEATS_BY_DAY_SQL = """
+WITH s AS (SELECT *, CAST(timezone('UTC', time_stamp) AS DATE) AS day FROM stream_posts),
+     d AS (SELECT day, count(*) AS distinct_rows
+           FROM (SELECT DISTINCT category, site_index, title, description, follower_count, tag_list,
+                                 is_image_or_video, image_src, time_stamp, day FROM s) u GROUP BY day),
+     a AS (SELECT day, count(*) AS rows, count(*) FILTER (WHERE site_index IS NULL) AS null_key,
+                  count(DISTINCT site_index) AS keys FROM s GROUP BY day)
+SELECT a.day, a.rows, d.distinct_rows, a.rows - d.distinct_rows AS repeated, a.null_key, a.keys
+FROM a JOIN d USING (day)
+"""

@@ -174,3 +174,40 @@ def dead_letters(records: DataFrame) -> DataFrame:
     """Message records that cannot be cleaned, with reason and payload text."""
     judged = quarantine(records)
     return judged.where(F.col("reason").isNotNull()).select(*POSITION, "timestamp", "reason", "payload")
+
+
+# What the topic reports return, as DuckDB SQL over a ``topic_messages`` view.
+READ_FROM_TIME_SQL = """
+WITH resume AS (
+  SELECT topic, partition, min("offset") AS first_offset FROM topic_messages
+  WHERE "timestamp" >= TIMESTAMPTZ '2025-03-15 00:00:00+00' GROUP BY topic, partition)
+SELECT m.key, m.value, m.topic, m.partition, m."offset", m."timestamp", m.timestampType
+FROM topic_messages m JOIN resume r ON m.topic = r.topic AND m.partition = r.partition
+WHERE m."offset" >= r.first_offset
+"""
+
+OFFSET_RANGES_SQL = """
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS gaps,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM topic_messages GROUP BY topic, partition
+"""
+
+LATE_MESSAGES_SQL = """
+WITH scanned AS (
+  SELECT topic, partition, "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM topic_messages)
+SELECT topic, partition, "offset", "timestamp", epoch_us(prior) - epoch_us("timestamp") AS lag_us
+FROM scanned WHERE prior > "timestamp"
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT sha256(value) AS payload_sha256, count(*) AS copies, count(DISTINCT partition) AS partitions,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       (list(partition ORDER BY "timestamp", partition, "offset"))[1] AS first_partition,
+       (list("offset" ORDER BY "timestamp", partition, "offset"))[1] AS first_offset
+FROM topic_messages WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) > 1
+"""
