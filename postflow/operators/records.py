@@ -24,12 +24,14 @@ def landed_records(
     With ``outer``, a file without records still gives one row, with NULL ``pos``.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    exploded = spread_small_input(files).select(
-        "path",
-        *keep,
-        explode(json_records(F.col("content"))).alias("pos", "record_text"),
+    # Each record is parsed inside the generator, so filters on its fields stay
+    # above it and never repeat the parse.
+    records = F.transform(
+        json_records(F.col("content")),
+        lambda text: F.struct(text.alias("record_text"), parse_post(text).alias("parsed")),
     )
-    parsed = exploded.withColumn("parsed", parse_post(F.col("record_text")))
+    exploded = spread_small_input(files).select("path", *keep, explode(records).alias("pos", "_rec"))
+    parsed = exploded.select("*", "_rec.record_text", "_rec.parsed").drop("_rec")
     is_object = starts_object(F.col("record_text"))
     return parsed.select(
         "path",
@@ -52,7 +54,11 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     decoded = spread_small_input(messages).select(
         "topic", "partition", "offset", "timestamp", *keep, decode_utf8(F.col("value")).alias("payload")
     )
-    parsed = decoded.withColumn("parsed", parse_post(F.col("payload")))
+    # A one-row generator holds the parse, so filters on the fields never repeat it.
+    parsed = decoded.select(
+        "topic", "partition", "offset", "timestamp", *keep,
+        F.inline(F.array(F.struct(F.col("payload").alias("payload"), parse_post(F.col("payload")).alias("parsed")))),
+    )
     is_object = starts_object(F.col("payload"))
     return parsed.select(
         "topic",
