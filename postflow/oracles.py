@@ -9,6 +9,7 @@ and ``topic_messages``.
 from postflow.plans import posts, serving, stream_table, topic
 
 BY_QUERY: dict[str, str] = {
+    "read_serving_table": serving.READ_SERVING_TABLE_SQL,
     "preview_serving": serving.PREVIEW_SERVING_SQL,
     "preview_serving_narrow": serving.PREVIEW_SERVING_NARROW_SQL,
     "select_serving_narrow": serving.SELECT_SERVING_NARROW_SQL,

@@ -13,6 +13,11 @@ SHOWN_COLUMNS = [c for c in SERVING_COLUMNS if c != "written_at"]
 NARROW_COLUMNS = ["site_index", "category", "title"]
 
 
+def read_all(serving: DataFrame) -> DataFrame:
+    """Every row and column of the serving table, as stored."""
+    return serving.select(*SERVING_COLUMNS)
+
+
 def preview_rows(serving: DataFrame, n: int = 10, narrow: bool = False) -> DataFrame:
     """The ``n`` rows with the smallest key: the cleaned columns, or the narrow three."""
     cols = NARROW_COLUMNS if narrow else SHOWN_COLUMNS
@@ -44,6 +49,11 @@ def sort_by_media_type(serving: DataFrame, n: int = 100) -> DataFrame:
 
 
 # What the serving read queries return, as DuckDB SQL over a ``serving_posts`` view.
+READ_SERVING_TABLE_SQL = """
+SELECT site_index, category, title, description, follower_count, is_image_or_video, image_src, tags, written_at
+FROM serving_posts
+"""
+
 PREVIEW_SERVING_SQL = """
 SELECT site_index, category, title, description, follower_count, is_image_or_video, image_src, tags
 FROM serving_posts ORDER BY site_index LIMIT 10

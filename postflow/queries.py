@@ -433,6 +433,11 @@ def _stream_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_posts")
 
 
+def read_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the keyed serving table."""
+    return serving.read_all(_serving(spark, tables_dir))
+
+
 def preview_serving(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` serving rows in key order, all cleaned columns."""
     return serving.preview_rows(_serving(spark, tables_dir), n)

@@ -4,6 +4,7 @@ from postflow.sources.jdbc import scan_jdbc
 from postflow.sources.landing import (
     landing_file_stream,
     read_landing_folder,
+    scan_json,
     select_landing_day,
     select_landing_prefix,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "scan_jdbc",
     "landing_file_stream",
     "read_landing_folder",
+    "scan_json",
     "select_landing_day",
     "select_landing_prefix",
     "read_table",

@@ -10,6 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from postflow.functions.json import JSON_READ_OPTIONS
+from postflow.schemas import CORRUPT_COLUMN, RAW_POST
 
 
 def _file_columns(df: DataFrame) -> DataFrame:
@@ -53,3 +57,15 @@ def select_landing_day(files: DataFrame, day: str) -> DataFrame:
 def select_landing_prefix(files: DataFrame, prefix: str) -> DataFrame:
     """Files whose folder date text starts with ``prefix``: '2025-03' selects a month."""
     return files.where(_date_text(F.col("ingest_date")).startswith(prefix))
+
+
+def scan_json(spark: SparkSession, path: str, schema: T.StructType = RAW_POST) -> DataFrame:
+    """JSON Lines files read under a fixed schema, permissively.
+
+    Missing or mistyped fields become NULL; a line that is not valid JSON gives
+    a row of NULLs.  ``_corrupt_record`` holds the text of any line that did
+    not parse cleanly, and ``path`` the file each row came from.
+    """
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    df = spark.read.schema(with_corrupt).options(**JSON_READ_OPTIONS).json(path)
+    return df.withColumn("path", F.col("_metadata.file_path"))

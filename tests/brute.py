@@ -762,3 +762,7 @@ def sample_bounds(n, f=0.1):
 
 def stream_ingest_requests(d):
     return ingest_requests(d)
+
+
+def read_serving_table(d):
+    return [tuple(r[c] for c in SERVING) for r in load(d, "serving_posts")]

@@ -194,3 +194,26 @@ def test_no_python_evaluation_in_plans(spark, sf001, name):
 def test_latest_per_key_combines_before_the_shuffle(spark, sf001):
     plan = _plan(queries.rebuild_serving_from_topic(spark, sf001))
     assert "partial_max_by" in plan
+
+
+SPREAD = [
+    "clean_landed_prefix", "rebuild_serving_from_topic", "combined_serving_view", "reconcile_batch_stream",
+    "late_message_report", "landed_quality_by_day", "repeated_payloads_report", "duplicate_unique_id_report",
+    "relanded_files_report", "dedup_landed_by_unique_id", "source_serving_diff", "stream_table_repeats_by_day",
+]
+
+
+@pytest.mark.parametrize("name", SPREAD)
+def test_no_single_partition_exchange(spark, sf001, name):
+    assert "SinglePartition" not in _plan(getattr(queries, name)(spark, sf001))
+
+
+def test_scan_json_reads_permissively(spark):
+    from postflow.sources.landing import scan_json
+
+    root = _run_dir()
+    with open(f"{root}/a.json", "w") as fh:
+        fh.write(_post(1) + "\n" + _post("7") + "\n" + "{broken\n")
+    got = sorted(((r["index"], r.title, r._corrupt_record is not None) for r in scan_json(spark, root).collect()),
+                 key=repr)
+    assert got == sorted([(1, "t1", False), (None, "t7", True), (None, None, True)], key=repr)
