@@ -2,11 +2,11 @@
 
 Each statement lives beside the job it states; this module only gathers them
 by job name, so that tests can run every one against its job.  The tables are
-views named after their files: ``posts``, ``serving_posts``, ``stream_posts``
-and ``topic_messages``.
+views named after their files: ``posts``, ``post_requests``, ``serving_posts``,
+``stream_posts`` and ``topic_messages``.
 """
 
-from postflow.plans import posts, serving, stream_table, topic
+from postflow.plans import posts, requests, serving, stream_table, topic
 
 BY_QUERY: dict[str, str] = {
     "read_serving_table": serving.READ_SERVING_TABLE_SQL,
@@ -30,6 +30,10 @@ BY_QUERY: dict[str, str] = {
     "reconcile_batch_stream": stream_table.RECONCILE_SQL,
     "combined_serving_view": stream_table.COMBINED_VIEW_SQL,
     "stream_table_repeats_by_day": stream_table.REPEATS_BY_DAY_SQL,
+    "rejected_requests": requests.REJECTED_REQUESTS_SQL,
+    "rejection_reason_counts": requests.REJECTION_COUNTS_SQL,
+    "ingest_requests": requests.ACCEPTED_REQUESTS_SQL,
+    "stream_ingest_requests": requests.ACCEPTED_REQUESTS_SQL,
     "read_topic_from_time": topic.READ_FROM_TIME_SQL,
     "topic_offset_ranges": topic.OFFSET_RANGES_SQL,
     "late_message_report": topic.LATE_MESSAGES_SQL,
