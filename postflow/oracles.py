@@ -2,13 +2,30 @@
 
 Each statement lives beside the job it states; this module only gathers them
 by job name, so that tests can run every one against its job.  The tables are
-views named after their files: ``posts``, ``post_requests``, ``serving_posts``,
+views named after their files: ``landed_files``, ``posts``, ``post_requests``, ``serving_posts``,
 ``stream_posts`` and ``topic_messages``.
 """
 
-from postflow.plans import posts, requests, serving, stream_table, topic
+from postflow.plans import landing_sql, posts, requests, serving, stream_table, topic
 
 BY_QUERY: dict[str, str] = {
+    "parse_landed_json": landing_sql.PARSE_LANDED_JSON_SQL,
+    "quarantine_landed_records": landing_sql.QUARANTINE_SQL,
+    "split_tags": landing_sql.SPLIT_TAGS_SQL,
+    "tags_to_set": landing_sql.TAGS_TO_SET_SQL,
+    "dedup_landed_by_unique_id": landing_sql.DEDUP_BY_UNIQUE_ID_SQL,
+    "dedup_landed_by_index": landing_sql.DEDUP_BY_INDEX_SQL,
+    "clean_landed_day": landing_sql.CLEAN_DAY_SQL,
+    "clean_landed_prefix": landing_sql.CLEAN_PREFIX_SQL,
+    "write_daily_tables": landing_sql.WRITE_DAILY_TABLES_SQL,
+    "merge_day_into_serving": landing_sql.MERGE_DAY_SQL,
+    "backfill_serving_all_days": landing_sql.BACKFILL_SQL,
+    "catch_up_missed_days": landing_sql.CATCH_UP_SQL,
+    "landed_quality_by_day": landing_sql.LANDED_QUALITY_SQL,
+    "relanded_files_report": landing_sql.RELANDED_FILES_SQL,
+    "planned_landed_cleaning": landing_sql.PLANNED_CLEANING_SQL,
+    "compact_landing_day": landing_sql.COMPACT_DAY_SQL,
+    "stream_landing_folder": landing_sql.STREAM_LANDING_FOLDER_SQL,
     "read_serving_table": serving.READ_SERVING_TABLE_SQL,
     "preview_serving": serving.PREVIEW_SERVING_SQL,
     "preview_serving_narrow": serving.PREVIEW_SERVING_NARROW_SQL,
