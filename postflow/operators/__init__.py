@@ -17,6 +17,7 @@ from postflow.operators.records import (
     quarantine,
     split_good_bad,
 )
+from postflow.operators.upsert import upsert_by_key
 from postflow.operators.selection import (
     page,
     preview,
@@ -43,4 +44,5 @@ __all__ = [
     "ranked_top",
     "sample_fraction",
     "sample_with_replacement",
+    "upsert_by_key",
 ]

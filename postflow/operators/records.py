@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from postflow.functions.json import json_records, parse_post, post_fields, post_is_corrupt, starts_object
 from postflow.functions.text import decode_utf8
 from postflow.operators.spread import spread_small_input
-from postflow.schemas import POST_FIELDS
 
 
 def landed_records(
@@ -88,4 +87,4 @@ def split_good_bad(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-__all__ = ["POST_FIELDS", "landed_records", "message_records", "quarantine", "split_good_bad"]
+__all__ = ["landed_records", "message_records", "quarantine", "split_good_bad"]

@@ -19,7 +19,8 @@ from postflow.operators.dedup import dedup_keep_null_keys
 from postflow.operators.latest import earliest_per_key, latest_per_key
 from postflow.operators.records import landed_records, quarantine, split_good_bad
 from postflow.operators.selection import number_rows
-from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, SERVING_COLUMNS
+from postflow.operators.upsert import upsert_by_key
+from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, SERVING_COLUMNS
 from postflow.sinks.tables import AppliedLog, VersionedTable, read_parquet_or_empty
 from postflow.sinks.topic import TopicSink, publish
 from postflow.sources.landing import select_landing_day, select_landing_prefix
@@ -120,15 +121,11 @@ def dedup_landed_by_index(files: DataFrame) -> DataFrame:
 def upsert(current: DataFrame, updates: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Per ``site_index``, the update row when there is one, else the current row.
 
-    With ``order``, rows are ranked by those columns first and an update wins
-    only ties.  One aggregation over the union: no join, and a key with many
-    rows is reduced in each task first.
+    With ``order``, rows are ranked by those columns and an update wins only
+    ties.  Current rows without an update are never shuffled (see
+    ``operators.upsert``).
     """
-    both = current.select(*SERVING_COLUMNS).withColumn("_update", F.lit(0)).unionByName(
-        updates.select(*SERVING_COLUMNS).withColumn("_update", F.lit(1))
-    )
-    rank = [*(order or []), "_update"]
-    return latest_per_key(both, ["site_index"], rank, SERVING_COLUMNS).select(*SERVING_COLUMNS)
+    return upsert_by_key(current, updates, "site_index", SERVING_COLUMNS, order)
 
 
 def _as_serving(cleaned: DataFrame) -> DataFrame:
@@ -325,7 +322,6 @@ def replay_landing_to_topic(files: DataFrame, sink: TopicSink) -> None:
 
 
 __all__ = [
-    "POST_TOPIC",
     "LANDED_ORDER",
     "parse_landed",
     "quarantined_records",
