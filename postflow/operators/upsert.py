@@ -35,7 +35,9 @@ def upsert_by_key(
 
     Without ``order`` an update replaces the current row whole.  With
     ``order`` the row with the greatest ``order`` tuple wins, the update on
-    ties.  ``updates`` may hold several rows per key.
+    ties.  ``updates`` may hold several rows per key; without ``order`` the
+    greatest row (by its columns, NULL lowest) of a key is taken, so the
+    result is the same on every run.
     """
     columns = list(columns)
     work_root(updates.sparkSession)
@@ -43,7 +45,8 @@ def upsert_by_key(
     if order:
         ranked = latest_per_key(ranked, [key], list(order), columns).select(*columns)
     else:
-        ranked = latest_per_key(ranked.withColumn("_seen", F.lit(0)), [key], ["_seen"], columns).select(*columns)
+        values = [c for c in columns if c != key]
+        ranked = latest_per_key(ranked, [key], values, columns).select(*columns)
     ranked = ranked.checkpoint(eager=True)
     keys = ranked.select(key)
     if ranked.count() <= broadcast_limit:
