@@ -67,10 +67,15 @@ class VersionedTable:
         return reader.parquet(self.version_path(version))
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return that version read back."""
+        """Write ``df`` as the next version and return that version read back.
+
+        The next version's folder is not committed yet, so a folder left there by
+        a write that died midway is replaced, and the rerun of a failed job
+        succeeds.
+        """
         version = (self.current_version() or 0) + 1
         path = self.version_path(version)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

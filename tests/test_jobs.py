@@ -217,3 +217,12 @@ def test_scan_json_reads_permissively(spark):
     got = sorted(((r["index"], r.title, r._corrupt_record is not None) for r in scan_json(spark, root).collect()),
                  key=repr)
     assert got == sorted([(1, "t1", False), (None, "t7", True), (None, None, True)], key=repr)
+
+
+def test_version_write_replaces_an_uncommitted_folder(spark):
+    root = f"{_run_dir()}/t"
+    table = VersionedTable(spark, root)
+    spark.range(3).write.parquet(table.version_path(1))
+    assert table.current_version() is None
+    assert table.write(spark.range(5)).count() == 5
+    assert table.current_version() == 1 and table.read().count() == 5
