@@ -21,7 +21,7 @@ from postflow.operators.records import landed_records, quarantine, split_good_ba
 from postflow.operators.selection import number_rows
 from postflow.operators.upsert import upsert_by_key
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, SERVING_COLUMNS
-from postflow.sinks.tables import AppliedLog, VersionedTable, read_parquet_or_empty
+from postflow.sinks.tables import AppliedLog, PartitionedVersions, VersionedTable
 from postflow.sinks.topic import TopicSink, publish
 from postflow.sources.landing import select_landing_day, select_landing_prefix
 
@@ -178,38 +178,27 @@ def catch_up_days(serving: DataFrame, files: DataFrame, from_day: str, run_dir:
 
 
 def write_daily_tables(files: DataFrame, root: str, base: str = "posts") -> DataFrame:
-    """One keyed table per landing day, ``<base>_YYYY_MM_DD``, as partitions of ``root``.
+    """One keyed table per landing day, ``<base>_YYYY_MM_DD``, kept under ``root``.
 
     Each day's rows are that day's latest cleaned row per ``site_index``.  A
-    day's table is created when absent and upserted otherwise; only the days
-    present in ``files`` are rewritten, so re-running a day touches no other.
+    day's table is created when absent and upserted otherwise, as a new
+    version of that table only; tables of other days keep their version.
     Returns every day table under ``root`` with its ``ingest_date``.
     """
     spark = files.sparkSession
     day_rows = latest_cleaned(good_records(files), group=("ingest_date",))
     table_name = F.concat(F.lit(f"{base}_"), F.date_format("ingest_date", "yyyy_MM_dd"))
     new = day_rows.withColumn("table", table_name).drop("written_at")
-    stored_schema = T.StructType(new.schema.fields)
-    existing = read_parquet_or_empty(spark, root, stored_schema)
-    if existing.isEmpty():
-        merged = new
-    else:
-        # Rows of the days being rewritten, merged with the new rows; the merge is
-        # checkpointed so the overwrite never reads the folder it replaces.
-        existing = existing.join(new.select("table").distinct(), "table", "left_semi")
-        both = existing.select(*new.columns).withColumn("_update", F.lit(0)).unionByName(
-            new.withColumn("_update", F.lit(1))
-        )
+    store = PartitionedVersions(spark, root)
+    schema = T.StructType(new.schema.fields)
+    # One name per landing day: a short list whatever the data size.
+    tables = sorted(r[0] for r in new.select("table").distinct().collect())
+    if tables:
+        existing = store.read(schema).where(F.col("table").isin(tables))
+        both = existing.withColumn("_update", F.lit(0)).unionByName(new.withColumn("_update", F.lit(1)))
         merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns)
-        merged = merged.select(*new.columns).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table")
-        .parquet(root)
-    )
-    stored = spark.read.schema(stored_schema).parquet(root)
-    return stored.select("ingest_date", *CLEANED_COLUMNS)
+        store.write(merged.select(*new.columns), tables)
+    return store.read(schema).select("ingest_date", *CLEANED_COLUMNS)
 
 
 def _count_where(cond: F.Column) -> F.Column:
@@ -322,6 +311,8 @@ def replay_landing_to_topic(files: DataFrame, sink: TopicSink) -> None:
 
 
 __all__ = [
+    "PartitionedVersions",
+    "AppliedLog",
     "LANDED_ORDER",
     "parse_landed",
     "quarantined_records",

@@ -130,14 +130,13 @@ FROM posts ORDER BY index LIMIT 10 OFFSET 20
 
 SAMPLE_WITH_REPLACEMENT_SQL = """
 WITH numbered AS (SELECT *, row_number() OVER (ORDER BY index) - 1 AS ordinal FROM posts),
-     total AS (SELECT count(*) AS n FROM posts),
      draws AS (
        SELECT CAST(d AS INTEGER) AS draw_id,
               CAST('0x' || substr(md5('100:' || CAST(d AS VARCHAR)), 1, 12) AS BIGINT) AS m
        FROM range(1000) t(d))
 SELECT draw_id, category, index, unique_id, title, description, follower_count, tag_list,
        is_image_or_video, image_src, downloaded, save_location
-FROM draws CROSS JOIN total JOIN numbered ON numbered.ordinal = draws.m % total.n
+FROM draws JOIN numbered ON numbered.ordinal = draws.m % (SELECT count(*) FROM posts)
 """
 
 DEDUP_BY_UNIQUE_ID_SQL = """

@@ -46,8 +46,9 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
 def read_from_time(messages: DataFrame, start: str) -> DataFrame:
     """Per partition, every message from the first offset stamped at or after ``start``.
 
-    The resume offsets are one row per partition (a partial aggregate); the
-    join back to the messages is planned by the optimizer.
+    The resume offsets are one row per partition (a partial aggregate),
+    broadcast to the scan so a partition holding most of the topic is not
+    gathered into one task.
     """
     at = F.lit(start).cast("timestamp")
     resume = (
@@ -55,7 +56,8 @@ def read_from_time(messages: DataFrame, start: str) -> DataFrame:
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_resume"))
     )
-    picked = messages.join(resume, ["topic", "partition"]).where(F.col("offset") >= F.col("_resume"))
+    # One row per topic partition, a count fixed by the topic's configuration.
+    picked = messages.join(F.broadcast(resume), ["topic", "partition"]).where(F.col("offset") >= F.col("_resume"))
     return picked.select(*messages.columns)
 
 

@@ -23,7 +23,7 @@ from postflow.operators.selection import page, sample_fraction, sample_with_repl
 from postflow.plans import landing, posts, requests, serving, topic
 from postflow.plans import stream_table as layers
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST, STREAM_COLUMNS
-from postflow.sinks.landing import read_landed_messages
+from postflow.sinks.landing import LANDED_JSON_OPTIONS, read_landed_messages
 from postflow.sinks.tables import VersionedTable, read_epochs
 from postflow.sinks.topic import TopicSink, header_text, read_published
 from postflow.sources.tables import read_table, stream_table
@@ -217,10 +217,9 @@ def ingest_requests_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_root = f"{run_dir}/landing"
     jobs.stream_ingest_and_land(stream, _sink(run_dir), landing_root, f"{run_dir}/rejected", _run(run_dir))
     schema = T.StructType(
-        [T.StructField("request_id", T.LongType())] + RAW_POST.fields
-        + [T.StructField("ingest_date", T.DateType()), T.StructField("epoch", T.LongType())]
+        [T.StructField("request_id", T.LongType())] + RAW_POST.fields + [T.StructField("ingest_date", T.DateType())]
     )
-    landed = read_landed_messages(spark, landing_root, schema)
+    landed = read_epochs(spark, landing_root, schema, fmt="json", options=LANDED_JSON_OPTIONS)
     return landed.select("request_id", "ingest_date", *POST_FIELDS)
 
 

@@ -1,33 +1,33 @@
-"""Table writes on plain Parquet folders.
+"""Table writes on plain Parquet folders that never delete or overwrite data.
 
-* ``VersionedTable`` - every write is a new version folder, published by a row
-  appended to a small commit log once the data is complete.  A reader resolves
-  the latest committed version, so it sees the old or the new table, never a
-  mix, and a write never replaces the folder it reads from.
+Every write goes to a fresh attempt folder, and a small append-only commit log
+names the attempts that completed.  Readers join the data with the log, so they
+see only committed attempts: a write that died midway leaves a folder nobody
+reads, and a rerun simply writes a new attempt.
+
+* ``VersionedTable`` - every write is a new, immutable version of a table; a
+  reader resolves the latest committed version, so it sees the old or the new
+  table, never a mix, and a write never replaces the folder it reads from.
 * ``write_epoch`` / ``read_epochs`` - an append-only table written one
-  micro-batch at a time.  Each batch replaces only its own ``epoch`` partition,
-  so a retried batch leaves the table as one run of it does.
-* ``AppliedLog`` - an append-only record of applied units (days, epochs) that
-  lets a restarted job resume after the last one.
+  micro-batch at a time.  An epoch already committed is not written again, so
+  a retried or replayed micro-batch adds nothing.
+* ``PartitionedVersions`` - many small tables (one per day, say) written
+  together in one job; each write commits a new version of the tables it
+  holds and leaves every other table as it was.
+* ``AppliedLog`` - an append-only record of applied units (days) that lets a
+  restarted job resume after the last one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
-
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet data at ``path``, or no rows of ``schema`` when nothing was written."""
@@ -41,64 +41,169 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def batch_unit() -> str:
+    """A unique epoch id for a batch write into an epoch-committed table."""
+    return f"batch-{_now().strftime('%Y%m%dT%H%M%S')}-{_attempt()[:12]}"
+
+
+class CommitLog:
+    """Append-only rows ``(unit, attempt, committed_at)`` naming completed writes."""
+
+    SCHEMA = T.StructType(
+        [
+            T.StructField("unit", T.StringType(), False),
+            T.StructField("attempt", T.StringType(), False),
+            T.StructField("committed_at", T.TimestampType(), False),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def rows(self) -> DataFrame:
+        return read_parquet_or_empty(self.spark, self.path, self.SCHEMA)
+
+    def commit(self, units: list[str], attempt: str) -> None:
+        at = _now()
+        rows = self.spark.createDataFrame([(u, attempt, at) for u in units], self.SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path)
+
+    def has(self, unit: str) -> bool:
+        return not self.rows().where(F.col("unit") == unit).isEmpty()
+
+    def current(self, first: bool = False) -> DataFrame:
+        """One committed attempt per unit: the latest, or with ``first`` the earliest."""
+        order = F.col("committed_at").asc() if first else F.col("committed_at").desc()
+        ranked = self.rows().withColumn("_n", F.row_number().over(Window.partitionBy("unit").orderBy(order, "attempt")))
+        return ranked.where(F.col("_n") == 1).select("unit", "attempt")
+
+
 class VersionedTable:
     """A Parquet table kept as numbered, immutable versions."""
 
+    _LOG_SCHEMA = T.StructType(
+        [
+            T.StructField("version", T.LongType(), False),
+            T.StructField("path", T.StringType(), False),
+            T.StructField("committed_at", T.TimestampType(), False),
+        ]
+    )
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/commits"
 
     def _log(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.log_path, _LOG_SCHEMA)
+        return read_parquet_or_empty(self.spark, self.log_path, self._LOG_SCHEMA)
 
-    def current_version(self) -> int | None:
-        return self._log().agg(F.max("version")).first()[0]
+    def _latest(self):
+        return self._log().orderBy(F.col("version").desc()).first()
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version-{version:06d}"
+    def current_version(self) -> int | None:
+        latest = self._latest()
+        return None if latest is None else latest["version"]
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The latest committed version, or ``None`` (or no rows of ``schema``) if none."""
-        version = self.current_version()
-        if version is None:
+        latest = self._latest()
+        if latest is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.version_path(version))
+        return reader.parquet(latest["path"])
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return that version read back.
-
-        The next version's folder is not committed yet, so a folder left there by
-        a write that died midway is replaced, and the rerun of a failed job
-        succeeds.
-        """
+        """Write ``df`` as the next version and return that version read back."""
         version = (self.current_version() or 0) + 1
-        path = self.version_path(version)
-        writer = df.write.mode("overwrite")
+        path = f"{self.root}/version-{version:06d}-{_attempt()}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame([(version, path, _now())], _LOG_SCHEMA)
+        commit = self.spark.createDataFrame([(version, path, _now())], self._LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Replace the ``epoch`` partition ``epoch_id`` of the table at ``root`` with ``df``."""
-    (
-        df.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(root)
+def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parquet",
+                partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
+    """Append ``df`` as micro-batch ``epoch_id`` of the table at ``root``, once.
+
+    The rows go to ``<root>/epoch=<id>/attempt=<new id>`` and are committed in
+    ``<root>/_commits``; an epoch already committed is skipped.  Batch writers
+    pass a unique text id as their epoch.
+    """
+    log = CommitLog(df.sparkSession, f"{root}/_commits")
+    unit = str(epoch_id)
+    if log.has(unit):
+        return
+    attempt = _attempt()
+    writer = df.write.mode("errorifexists").options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(f"{root}/epoch={unit}/attempt={attempt}")
+    log.commit([unit], attempt)
+
+
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """All committed micro-batch rows under ``root``, with the columns of ``schema``."""
+    stored = T.StructType(
+        [f for f in schema.fields]
+        + [T.StructField("epoch", T.StringType(), True), T.StructField("attempt", T.StringType(), True)]
+    )
+    committed = CommitLog(spark, f"{root}/_commits").current(first=True).select(
+        F.col("unit").alias("epoch"), "attempt"
     )
+    try:
+        data = spark.read.schema(stored).options(**(options or {})).format(fmt).load(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return data.join(committed, ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
-def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_epoch`` under ``root``, without the epoch column."""
-    with_epoch = T.StructType(schema.fields + [T.StructField("epoch", T.LongType(), True)])
-    return read_parquet_or_empty(spark, root, with_epoch).select(*schema.fieldNames())
+class PartitionedVersions:
+    """Many small tables under one root, written together, versioned per table.
+
+    A write stores its rows partitioned by ``table_col`` under a fresh attempt
+    folder and commits, for each table it holds, that attempt as the table's
+    new version.  Tables absent from a write keep their version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table_col: str = "table"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table_col = table_col
+        self.log = CommitLog(spark, f"{self.root}/_commits")
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The current version of every table: rows of ``schema`` (which holds ``table_col``)."""
+        stored = T.StructType(
+            [f for f in schema.fields if f.name != self.table_col]
+            + [T.StructField("attempt", T.StringType(), True), T.StructField(self.table_col, T.StringType(), True)]
+        )
+        current = self.log.current().select(F.col("unit").alias(self.table_col), "attempt")
+        try:
+            data = self.spark.read.schema(stored).parquet(f"{self.root}/data")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return data.join(current, [self.table_col, "attempt"], "left_semi").select(*schema.fieldNames())
+
+    def write(self, df: DataFrame, tables: list[str]) -> None:
+        """Write ``df`` (rows of the named ``tables``) as their new versions."""
+        attempt = _attempt()
+        (
+            df.withColumn("attempt", F.lit(attempt))
+            .write.mode("append")
+            .partitionBy("attempt", self.table_col)
+            .parquet(f"{self.root}/data")
+        )
+        self.log.commit(tables, attempt)
 
 
 class AppliedLog:

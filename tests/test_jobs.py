@@ -113,8 +113,8 @@ def test_daily_tables_rerun_touches_only_its_day(spark):
     first = multiset(rows(landing.write_daily_tables(day1, root)))
     rerun = multiset(rows(landing.write_daily_tables(day1.where("ingest_date = '2025-03-14'"), root)))
     assert rerun == first
-    tables = {r[0] for r in spark.read.parquet(root).select("table").distinct().collect()}
-    assert tables == {"posts_2025_03_14", "posts_2025_03_15"}
+    stored = landing.PartitionedVersions(spark, root).log.current().collect()
+    assert {r.unit for r in stored} == {"posts_2025_03_14", "posts_2025_03_15"}
     newer = _files(spark, [("c", "2025-03-14", _post(1, title="new"), 9)])
     after = {(r.ingest_date.isoformat(), r.site_index): r.title for r in landing.write_daily_tables(newer, root).collect()}
     assert after == {("2025-03-14", 1): "new", ("2025-03-15", 2): "t2"}
@@ -219,10 +219,17 @@ def test_scan_json_reads_permissively(spark):
     assert got == sorted([(1, "t1", False), (None, "t7", True), (None, None, True)], key=repr)
 
 
-def test_version_write_replaces_an_uncommitted_folder(spark):
+def test_uncommitted_writes_are_never_read(spark):
+    from postflow.sinks.tables import read_epochs, write_epoch
+
     root = f"{_run_dir()}/t"
     table = VersionedTable(spark, root)
-    spark.range(3).write.parquet(table.version_path(1))
+    spark.range(3).write.parquet(f"{root}/version-000001-leftover")
     assert table.current_version() is None
     assert table.write(spark.range(5)).count() == 5
     assert table.current_version() == 1 and table.read().count() == 5
+    epochs = f"{_run_dir()}/e"
+    spark.range(4).write.parquet(f"{epochs}/epoch=0/attempt=leftover")
+    write_epoch(spark.range(2), epochs, 0)
+    write_epoch(spark.range(9), epochs, 0)
+    assert read_epochs(spark, epochs, spark.range(0).schema).count() == 2
