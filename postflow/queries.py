@@ -24,7 +24,7 @@ from postflow.plans import landing, posts, requests, serving, topic
 from postflow.plans import stream_table as layers
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST, STREAM_COLUMNS
 from postflow.sinks.landing import LANDED_JSON_OPTIONS, read_landed_messages
-from postflow.sinks.tables import VersionedTable, read_epochs
+from postflow.sinks.tables import VersionedTable, read_epochs, read_parquet_or_empty
 from postflow.sinks.topic import TopicSink, header_text, read_published
 from postflow.sources.tables import read_table, stream_table
 from postflow.sources.topic import TopicSource, read_topic, stream_topic
@@ -380,7 +380,7 @@ def stream_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_clean_append")
     root = f"{run_dir}/stream_posts"
     jobs.stream_clean_append(_message_stream(spark, tables_dir), root, _run(run_dir))
-    return read_epochs(spark, root, _stream_schema())
+    return read_parquet_or_empty(spark, root, _stream_schema())
 
 
 def _stream_schema() -> T.StructType:
@@ -418,7 +418,7 @@ def stream_dedup_payloads(spark: SparkSession, tables_dir: str, within: str = "4
     run_dir = new_run_dir(spark, "stream_dedup_payloads")
     root = f"{run_dir}/stream_posts"
     jobs.stream_dedup_payloads(_message_stream(spark, tables_dir), root, _run(run_dir), within)
-    return read_epochs(spark, root, _stream_schema())
+    return read_parquet_or_empty(spark, root, _stream_schema())
 
 
 # ---------------------------------------------------------------- serving and stream tables

@@ -9,8 +9,8 @@ reads, and a rerun simply writes a new attempt.
   reader resolves the latest committed version, so it sees the old or the new
   table, never a mix, and a write never replaces the folder it reads from.
 * ``write_epoch`` / ``read_epochs`` - an append-only table written one
-  micro-batch at a time.  An epoch already committed is not written again, so
-  a retried or replayed micro-batch adds nothing.
+  micro-batch at a time.  Readers take the first committed attempt of each
+  epoch, so a retried or replayed micro-batch adds nothing.
 * ``PartitionedVersions`` - many small tables (one per day, say) written
   together in one job; each write commits a new version of the tables it
   holds and leaves every other table as it was.
@@ -24,7 +24,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,11 +76,19 @@ class CommitLog:
     def has(self, unit: str) -> bool:
         return not self.rows().where(F.col("unit") == unit).isEmpty()
 
-    def current(self, first: bool = False) -> DataFrame:
-        """One committed attempt per unit: the latest, or with ``first`` the earliest."""
-        order = F.col("committed_at").asc() if first else F.col("committed_at").desc()
-        ranked = self.rows().withColumn("_n", F.row_number().over(Window.partitionBy("unit").orderBy(order, "attempt")))
-        return ranked.where(F.col("_n") == 1).select("unit", "attempt")
+    def current(self, first: bool = False) -> dict[str, str]:
+        """One committed attempt per unit: the latest, or with ``first`` the earliest.
+
+        The log holds one small row per write, read on the driver like a file
+        sink's metadata log.
+        """
+        picked: dict[str, tuple] = {}
+        for row in self.rows().collect():
+            rank = (row["committed_at"], row["attempt"])
+            held = picked.get(row["unit"])
+            if held is None or (rank < held if first else rank > held):
+                picked[row["unit"]] = rank
+        return {unit: rank[1] for unit, rank in picked.items()}
 
 
 class VersionedTable:
@@ -135,13 +143,12 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parqu
     """Append ``df`` as micro-batch ``epoch_id`` of the table at ``root``, once.
 
     The rows go to ``<root>/epoch=<id>/attempt=<new id>`` and are committed in
-    ``<root>/_commits``; an epoch already committed is skipped.  Batch writers
-    pass a unique text id as their epoch.
+    ``<root>/_commits``.  Readers use the first committed attempt of an epoch,
+    so writing an epoch again (a replayed micro-batch) changes nothing they
+    see.  Batch writers pass a unique text id as their epoch.
     """
     log = CommitLog(df.sparkSession, f"{root}/_commits")
     unit = str(epoch_id)
-    if log.has(unit):
-        return
     attempt = _attempt()
     writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
@@ -157,14 +164,12 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
         [f for f in schema.fields]
         + [T.StructField("epoch", T.StringType(), True), T.StructField("attempt", T.StringType(), True)]
     )
-    committed = CommitLog(spark, f"{root}/_commits").current(first=True).select(
-        F.col("unit").alias("epoch"), "attempt"
-    )
-    try:
-        data = spark.read.schema(stored).options(**(options or {})).format(fmt).load(root)
-    except AnalysisException:
+    attempts = sorted(CommitLog(spark, f"{root}/_commits").current(first=True).values())
+    if not attempts:
         return spark.createDataFrame([], schema)
-    return data.join(committed, ["epoch", "attempt"], "left_semi").select(*schema.fieldNames())
+    data = spark.read.schema(stored).options(**(options or {})).format(fmt).load(root)
+    # Attempt ids are unique, so the filter prunes the scan to committed folders.
+    return data.where(F.col("attempt").isin(attempts)).select(*schema.fieldNames())
 
 
 class PartitionedVersions:
@@ -187,12 +192,15 @@ class PartitionedVersions:
             [f for f in schema.fields if f.name != self.table_col]
             + [T.StructField("attempt", T.StringType(), True), T.StructField(self.table_col, T.StringType(), True)]
         )
-        current = self.log.current().select(F.col("unit").alias(self.table_col), "attempt")
-        try:
-            data = self.spark.read.schema(stored).parquet(f"{self.root}/data")
-        except AnalysisException:
+        current = self.log.current()
+        if not current:
             return self.spark.createDataFrame([], schema)
-        return data.join(current, [self.table_col, "attempt"], "left_semi").select(*schema.fieldNames())
+        data = self.spark.read.schema(stored).parquet(f"{self.root}/data")
+        committed = F.lit(False)
+        for table, attempt in sorted(current.items()):
+            committed = committed | ((F.col(self.table_col) == table) & (F.col("attempt") == attempt))
+        # A predicate on partition columns only: the scan reads committed folders alone.
+        return data.where(committed).select(*schema.fieldNames())
 
     def write(self, df: DataFrame, tables: list[str]) -> None:
         """Write ``df`` (rows of the named ``tables``) as their new versions."""

@@ -113,8 +113,8 @@ def test_daily_tables_rerun_touches_only_its_day(spark):
     first = multiset(rows(landing.write_daily_tables(day1, root)))
     rerun = multiset(rows(landing.write_daily_tables(day1.where("ingest_date = '2025-03-14'"), root)))
     assert rerun == first
-    stored = landing.PartitionedVersions(spark, root).log.current().collect()
-    assert {r.unit for r in stored} == {"posts_2025_03_14", "posts_2025_03_15"}
+    stored = landing.PartitionedVersions(spark, root).log.current()
+    assert set(stored) == {"posts_2025_03_14", "posts_2025_03_15"}
     newer = _files(spark, [("c", "2025-03-14", _post(1, title="new"), 9)])
     after = {(r.ingest_date.isoformat(), r.site_index): r.title for r in landing.write_daily_tables(newer, root).collect()}
     assert after == {("2025-03-14", 1): "new", ("2025-03-15", 2): "t2"}
