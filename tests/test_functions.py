@@ -57,6 +57,7 @@ def test_media_type_is_case_sensitive(spark):
 
 
 def test_decode_replaces_each_bad_subpart(spark):
+    # Byte strings made up for the test, most of them ill-formed UTF-8.
     cases = [b"\xff\xfe\xc3A", b"ok\xc3\xa9", b"", None, b"\xe2\x82A"]
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in cases], "v binary")
     out = [r.o for r in df.select(decode_utf8(F.col("v")).alias("o")).collect()]
@@ -130,6 +131,7 @@ def test_mistyped_integer_keeps_neighbours(spark):
 
 
 def test_message_records_only_take_one_object(spark):
+    # Payloads made up for the test, including invalid UTF-8 bytes.
     values = [json.dumps(_post()).encode(), json.dumps([_post()]).encode(), b"", None, b"\xff{", b"7"]
     df = spark.createDataFrame(
         [(bytearray(v) if v is not None else None, "t", 0, i, dt.datetime(2025, 3, 1)) for i, v in enumerate(values)],

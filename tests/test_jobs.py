@@ -45,6 +45,7 @@ def _run_dir():
 
 
 def test_latest_landed_wins_and_replaces_whole_row(spark):
+    # Landed files made up for the test, one of them deliberately not JSON.
     files = _files(spark, [
         ("a", "2025-03-14", _post(1, title="old"), 0),
         ("b", "2025-03-14", _post(1, title=None), 5),
@@ -212,6 +213,7 @@ def test_scan_json_reads_permissively(spark):
     from postflow.sources.landing import scan_json
 
     root = _run_dir()
+    # A file made up for the test: a good line, a mistyped index, a broken line.
     with open(f"{root}/a.json", "w") as fh:
         fh.write(_post(1) + "\n" + _post("7") + "\n" + "{broken\n")
     got = sorted(((r["index"], r.title, r._corrupt_record is not None) for r in scan_json(spark, root).collect()),
