@@ -46,8 +46,13 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int | None = None) ->
     return df.sample(withReplacement=True, fraction=fraction, seed=seed)
 
 
+def default_slices(df: DataFrame) -> int:
+    """The session's shuffle partition count: the parallelism its shuffles use."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def number_rows(
-    df: DataFrame, order_by: Sequence[str | Column], num_slices: int, ordinal_col: str = "ordinal"
+    df: DataFrame, order_by: Sequence[str | Column], num_slices: int | None = None, ordinal_col: str = "ordinal"
 ) -> DataFrame:
     """Add ``ordinal``, the 0-based position of each row in the order ``order_by``.
 
@@ -60,7 +65,7 @@ def number_rows(
     work_root(df.sparkSession)
     order = _order(order_by)
     ranged = (
-        df.repartitionByRange(num_slices, *order)
+        df.repartitionByRange(num_slices or default_slices(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("long"), 33))
@@ -87,7 +92,7 @@ def sample_with_replacement(
     seed: int,
     draws: int,
     order_col: str,
-    num_slices: int = 16,
+    num_slices: int | None = None,
 ) -> DataFrame:
     """Seeded uniform draws of rows, with repeats: draw d takes row ``m(d) mod N``.
 

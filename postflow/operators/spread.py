@@ -1,20 +1,25 @@
 """Spreading a small input over the cluster's cores before CPU-heavy parsing.
 
 A few small files scan as a few tasks, however many cores there are.  Before
-per-row JSON work, such an input is dealt round-robin over the session's
-default parallelism; an input that already has that many partitions, as any
-large input does, passes through unchanged, without a shuffle.
+per-row JSON work, an input of fewer than ``SMALL_INPUT_PARTITIONS`` scan
+partitions (at the default 128 MB split, under about 2 GB) is dealt
+round-robin over at most ``MAX_SPREAD`` partitions.  Any larger input passes
+through unchanged, without a shuffle: its scan is already parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SMALL_INPUT_PARTITIONS = 16
+MAX_SPREAD = 64
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+
+def spread_small_input(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = df.rdd.getNumPartitions()
+    if partitions >= min(cores, SMALL_INPUT_PARTITIONS):
         return df
-    return df.repartition(target)
+    return df.repartition(min(cores, MAX_SPREAD))

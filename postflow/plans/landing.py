@@ -244,7 +244,7 @@ def relanded_files_report(files: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") > 1).drop("_h")
 
 
-def planned_cleaning(files: DataFrame, day: str, num_slices: int = 8) -> DataFrame:
+def planned_cleaning(files: DataFrame, day: str, num_slices: int | None = None) -> DataFrame:
     """The five planned steps on one day's good records, ranked by category then media.
 
     Dedup by unique_id (earliest landed, NULLs kept), strip braces from title

@@ -10,6 +10,7 @@ from postflow.functions.text import media_type, strip_braces
 from postflow.operators.cleaning import clean_posts
 from postflow.operators.compare import diff_keyed
 from postflow.operators.dedup import dedup_keep_null_keys
+from postflow.operators.selection import default_slices
 from postflow.schemas import POST_FIELDS, SERVING_VALUE_COLUMNS
 from postflow.sinks.topic import TopicSink, publish
 
@@ -27,11 +28,12 @@ COPY_COLUMNS = [
 ]
 
 
-def read_by_index_ranges(posts: DataFrame, num_ranges: int) -> DataFrame:
+def read_by_index_ranges(posts: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """The source rows in the raw schema's order, ``index`` as a 32-bit integer,
-    split into ``num_ranges`` partitions by ranges of ``index``."""
+    split into ``num_ranges`` partitions by ranges of ``index`` (by default the
+    session's shuffle partition count)."""
     typed = posts.select(*[F.col(c).cast("int").alias(c) if c == "index" else F.col(c) for c in POST_FIELDS])
-    return typed.repartitionByRange(num_ranges, "index")
+    return typed.repartitionByRange(num_ranges or default_slices(posts), "index")
 
 
 def dedup_by_unique_id(posts: DataFrame) -> DataFrame:

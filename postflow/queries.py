@@ -239,7 +239,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "posts")
 
 
-def read_source_table(spark: SparkSession, tables_dir: str, num_ranges: int = 8) -> DataFrame:
+def read_source_table(spark: SparkSession, tables_dir: str, num_ranges: int | None = None) -> DataFrame:
     """The whole source table under the raw schema, split by ranges of index."""
     return posts.read_by_index_ranges(_posts(spark, tables_dir), num_ranges)
 
