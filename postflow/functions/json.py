@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postflow.schemas import CORRUPT_COLUMN, POST_FIELDS, RAW_POST_WITH_CORRUPT
+from postflow.schemas import CORRUPT_COLUMN, INTEGER_FIELDS, POST_FIELDS, RAW_POST_WITH_CORRUPT
 
 # Strict JSON: no single quotes, comments or unquoted names.
 JSON_READ_OPTIONS = {
@@ -72,6 +72,43 @@ def post_is_corrupt(record_text: Column, parsed: Column) -> Column:
     )
 
 
+# A character beyond U+FFFF written as an escaped surrogate pair.
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+# Control characters whose escape has a hex letter, upper and lower case.
+_CONTROL_ESCAPES = [(f"\\u00{hi}{lo}", f"\\u00{hi}{lo.lower()}") for hi, los in (("0", "BEF"), ("1", "ABCDEF")) for lo in los]
+
+
+def plain_json_text(text: Column) -> Column:
+    """JSON text of a nested value with characters written plainly.
+
+    When Spark reads a non-string value into a text field it re-serialises it,
+    escaping characters beyond U+FFFF as surrogate pairs and control
+    characters with upper-case hex.  This gives the plain compact form
+    instead: such characters as themselves, control escapes in lower case.
+    Only texts that open an array or object, hold a ``\\u`` escape and are
+    valid JSON are rewritten; every other text is returned as it is.
+    """
+    pieces = F.split(text, _SURROGATE_PAIR, -1)
+    pairs = F.regexp_extract_all(text, F.lit(f"({_SURROGATE_PAIR})"), 1)
+    chars = F.transform(pairs, lambda e: F.from_json(F.concat(F.lit('["'), e, F.lit('"]')), "array<string>")[0])
+    joined = F.array_join(
+        F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.try_element_at(chars, i + 1), F.lit("")))),
+        "",
+    )
+    for upper, lower in _CONTROL_ESCAPES:
+        joined = F.regexp_replace(joined, upper.replace("\\", "\\\\"), lower.replace("\\", "\\\\"))
+    nested = (
+        text.rlike(r"^[\[{]")
+        & text.contains("\\u")
+        & (F.json_object_keys(text).isNotNull() | F.from_json(text, "array<string>").isNotNull())
+    )
+    return F.when(nested, joined).otherwise(text)
+
+
 def post_fields(parsed: Column, is_object: Column) -> list[Column]:
     """The eleven fields of a parsed record; all NULL unless it is an object."""
-    return [F.when(is_object, parsed[name]).alias(name) for name in POST_FIELDS]
+    out = []
+    for name in POST_FIELDS:
+        value = parsed[name] if name in INTEGER_FIELDS else plain_json_text(parsed[name])
+        out.append(F.when(is_object, value).alias(name))
+    return out
