@@ -105,10 +105,27 @@ def plain_json_text(text: Column) -> Column:
     return F.when(nested, joined).otherwise(text)
 
 
-def post_fields(parsed: Column, is_object: Column) -> list[Column]:
-    """The eleven fields of a parsed record; all NULL unless it is an object."""
+TEXT_NAMES = [name for name in POST_FIELDS if name not in INTEGER_FIELDS]
+
+
+def plain_texts(parsed: Column) -> Column:
+    """The text fields of a parsed record, in order, through ``plain_json_text``.
+
+    One ``transform`` holds the rewrite, so it is a single expression however
+    many fields there are; callers keep the array as a column of its own.
+    """
+    return F.transform(F.array(*[parsed[name] for name in TEXT_NAMES]), plain_json_text)
+
+
+def post_fields(parsed: Column, is_object: Column, plain: Column | None = None) -> list[Column]:
+    """The eleven fields of a parsed record; all NULL unless it is an object.
+
+    ``plain`` is the column holding ``plain_texts(parsed)``.
+    """
+    texts = TEXT_NAMES
+    plain = plain_texts(parsed) if plain is None else plain
     out = []
     for name in POST_FIELDS:
-        value = parsed[name] if name in INTEGER_FIELDS else plain_json_text(parsed[name])
+        value = parsed[name] if name in INTEGER_FIELDS else plain[texts.index(name)]
         out.append(F.when(is_object, value).alias(name))
     return out

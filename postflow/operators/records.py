@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.json import json_records, parse_post, post_fields, post_is_corrupt, starts_object
+from postflow.functions.json import json_records, parse_post, plain_texts, post_fields, post_is_corrupt, starts_object
 from postflow.functions.text import decode_utf8
 from postflow.operators.spread import spread_small_input
 
@@ -31,12 +31,13 @@ def landed_records(
     )
     exploded = spread_small_input(files).select("path", *keep, explode(records).alias("pos", "_rec"))
     parsed = exploded.select("*", "_rec.record_text", "_rec.parsed").drop("_rec")
+    parsed = parsed.withColumn("_plain", plain_texts(F.col("parsed")))
     is_object = starts_object(F.col("record_text"))
     return parsed.select(
         "path",
         F.col("pos").cast("int").alias("pos"),
         *keep,
-        *post_fields(F.col("parsed"), is_object),
+        *post_fields(F.col("parsed"), is_object, F.col("_plain")),
         post_is_corrupt(F.col("record_text"), F.col("parsed")).alias("corrupt"),
     )
 
@@ -57,7 +58,7 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     parsed = decoded.select(
         "topic", "partition", "offset", "timestamp", *keep,
         F.inline(F.array(F.struct(F.col("payload").alias("payload"), parse_post(F.col("payload")).alias("parsed")))),
-    )
+    ).withColumn("_plain", plain_texts(F.col("parsed")))
     is_object = starts_object(F.col("payload"))
     return parsed.select(
         "topic",
@@ -66,7 +67,7 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "timestamp",
         *keep,
         "payload",
-        *post_fields(F.col("parsed"), is_object),
+        *post_fields(F.col("parsed"), is_object, F.col("_plain")),
         post_is_corrupt(F.col("payload"), F.col("parsed")).alias("corrupt"),
     )
 
