@@ -235,3 +235,26 @@ def test_uncommitted_writes_are_never_read(spark):
     write_epoch(spark.range(2), epochs, 0)
     write_epoch(spark.range(9), epochs, 0)
     assert read_epochs(spark, epochs, spark.range(0).schema).count() == 2
+
+
+def test_real_landing_folder_feeds_the_same_cleaning(spark):
+    import os
+
+    from postflow.sources.landing import read_landing_folder
+
+    root = _run_dir()
+    # One-record files made up for the test, in per-day folders; one is truncated.
+    for day, name, text in [
+        ("2025-03-14", "a.json", _post(1, title="first")),
+        ("2025-03-14", "b.json", '{"index": '),
+        ("2025-03-15", "c.json", _post(2)),
+    ]:
+        os.makedirs(f"{root}/ingest_date={day}", exist_ok=True)
+        with open(f"{root}/ingest_date={day}/{name}", "w") as fh:
+            fh.write(text)
+    files = read_landing_folder(spark, root)
+    got = sorted((r.path.rsplit("/", 1)[-1], r.ingest_date.isoformat(), r.size_bytes) for r in files.collect())
+    assert [g[:2] for g in got] == [("a.json", "2025-03-14"), ("b.json", "2025-03-14"), ("c.json", "2025-03-15")]
+    assert got[1][2] == len('{"index": ')
+    cleaned = landing.clean_landed_day(files, "2025-03-14", _run_dir()).collect()
+    assert [(r.site_index, r.title) for r in cleaned] == [(1, "first")]
