@@ -258,3 +258,30 @@ def test_real_landing_folder_feeds_the_same_cleaning(spark):
     assert got[1][2] == len('{"index": ')
     cleaned = landing.clean_landed_day(files, "2025-03-14", _run_dir()).collect()
     assert [(r.site_index, r.title) for r in cleaned] == [(1, "first")]
+
+
+def test_batch_ingest_lands_accepted_requests_by_utc_date(spark):
+    import os
+
+    from postflow.plans.requests import ingest_and_land
+    from postflow.sinks.landing import read_landed_messages
+    from postflow.sinks.topic import TopicSink, read_published
+
+    run = _run_dir()
+    # Request bodies made up for the test: two accepted, one truncated.
+    requests = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 3, 14, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), _post(1)),
+            (2, dt.datetime(2025, 3, 15, 0, 0, tzinfo=dt.timezone.utc), _post(2)),
+            (3, dt.datetime(2025, 3, 15, 1, 0, tzinfo=dt.timezone.utc), '{"index": '),
+        ],
+        "request_id long, received_at timestamp, body string",
+    )
+    sink = TopicSink(topic="posts.raw", path=f"{run}/topic")
+    ingest_and_land(requests, sink, f"{run}/landing", f"{run}/rejected")
+    assert sorted(d for d in os.listdir(f"{run}/landing") if d.startswith("ingest_date=")) == [
+        "ingest_date=2025-03-14", "ingest_date=2025-03-15"]
+    landed = read_landed_messages(spark, f"{run}/landing", spark.createDataFrame([], "request_id long, ingest_date date").schema)
+    assert sorted((r.request_id, r.ingest_date.isoformat()) for r in landed.collect()) == [(1, "2025-03-14"), (2, "2025-03-15")]
+    assert read_published(spark, sink).count() == 2
+    assert [tuple(r) for r in VersionedTable(spark, f"{run}/rejected").read().collect()] == [(3, "malformed")]
