@@ -24,15 +24,16 @@ def scan_jdbc(
     bounds_query = (
         f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
     )
+    # Positional access: some databases return the aliases upper-cased.
     row = spark.read.jdbc(url, bounds_query, properties=props).first()
-    if row is None or row["lo"] is None:
+    if row is None or row[0] is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(
         url,
         table,
         column=partition_column,
-        lowerBound=int(row["lo"]),
-        upperBound=int(row["hi"]) + 1,
+        lowerBound=int(row[0]),
+        upperBound=int(row[1]) + 1,
         numPartitions=num_partitions,
         properties=props,
     )
