@@ -84,10 +84,16 @@ def repeats_by_day(stream: DataFrame) -> DataFrame:
     """Per UTC day of message time: rows, distinct rows, repeats, keyless rows, keys.
 
     Distinct rows are counted by first collapsing whole-row repeats in one
-    aggregation (map-side first), then summing per day.
+    aggregation (map-side first), then summing per day.  Rows are keyed by the
+    SHA-256 of their JSON text (NULLs written out, time in microseconds), so
+    only a fixed-size key crosses the shuffle, not the rows' long texts.
     """
-    days = stream.select(*STREAM_COLUMNS).withColumn("day", utc_date(F.col("time_stamp")))
-    per_row = days.groupBy("day", *STREAM_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    exact = [F.unix_micros(F.col(c)).alias(c) if c == "time_stamp" else F.col(c) for c in STREAM_COLUMNS]
+    row_text = F.to_json(F.struct(*exact), {"ignoreNullFields": "false"})
+    days = stream.select(
+        utc_date(F.col("time_stamp")).alias("day"), "site_index", F.sha2(row_text, 256).alias("_row")
+    )
+    per_row = days.groupBy("day", "site_index", "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_day = per_row.groupBy("day").agg(
         F.sum("_copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -103,11 +103,13 @@ def late_messages(messages: DataFrame, block: int = DEFAULT_OFFSET_BLOCK) -> Dat
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Values published two or more times: hash, copies, partitions, first and last time.
 
-    Grouped by the exact value bytes; every aggregate combines map-side, so a
+    Grouped by the SHA-256 of the value bytes, so a fixed-size key crosses the
+    shuffle whatever the payload size; every aggregate combines map-side, so a
     payload repeated across a large share of the topic is reduced per task.
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    grouped = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
+    hashed = messages.where(F.col("value").isNotNull()).withColumn("payload_sha256", F.sha2(F.col("value"), 256))
+    grouped = hashed.groupBy("payload_sha256").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_time"),
@@ -115,7 +117,7 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
         first.alias("_first"),
     )
     return grouped.where(F.col("copies") > 1).select(
-        F.sha2(F.col("value"), 256).alias("payload_sha256"),
+        "payload_sha256",
         "copies",
         "partitions",
         "first_time",

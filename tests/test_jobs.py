@@ -295,3 +295,17 @@ def test_day_merge_does_not_shuffle_the_serving_table(spark, sf001):
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     # The updates are checkpointed and broadcast, so no exchange reads the serving scan.
     assert "Exchange hashpartitioning(site_index" not in plan
+
+
+def test_repeats_by_day_tells_microseconds_apart(spark):
+    from postflow.plans.stream_table import repeats_by_day
+
+    base = dt.datetime(2025, 3, 14, 8, 0, 0, 1000, tzinfo=dt.timezone.utc)
+    rows_in = [("art", 1, "t", None, None, None, None, None, base),
+               ("art", 1, "t", None, None, None, None, None, base),
+               ("art", 1, "t", None, None, None, None, None, base + dt.timedelta(microseconds=1))]
+    df = spark.createDataFrame(rows_in, "category string, site_index long, title string, description string, "
+                               "follower_count string, tag_list string, is_image_or_video string, image_src string, "
+                               "time_stamp timestamp")
+    r = repeats_by_day(df).first()
+    assert (r.rows, r.distinct_rows, r.repeated, r.keys) == (3, 2, 1, 1)
