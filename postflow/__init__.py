@@ -19,6 +19,7 @@ Layout:
 * ``plans``       - the batch jobs and reports built from the operators.
 * ``streaming``   - the Structured Streaming jobs.
 * ``queries``     - every job as a function of ``(spark, tables_dir)``.
-"""
+* ``oracles``     - DuckDB SQL statements of job results, gathered by job name.
 
-__all__ = ["schemas"]
+Run a job from the command line with ``python -m postflow <job> <tables_dir>``.
+"""
