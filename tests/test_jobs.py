@@ -309,3 +309,22 @@ def test_repeats_by_day_tells_microseconds_apart(spark):
                                "time_stamp timestamp")
     r = repeats_by_day(df).first()
     assert (r.rows, r.distinct_rows, r.repeated, r.keys) == (3, 2, 1, 1)
+
+
+def test_catch_up_applies_only_days_after_the_last(spark):
+    serving = spark.createDataFrame(
+        [(1, "art", "base", None, None, None, None, None, T0)],
+        "site_index long, category string, title string, description string, follower_count string, "
+        "is_image_or_video string, image_src string, tags array<string>, written_at timestamp",
+    )
+    run = _run_dir()
+    first_files = _files(spark, [("a", "2025-03-20", _post(1, title="d20"), 0), ("b", "2025-03-19", _post(2), 0)])
+    out = {r.site_index: r.title for r in landing.catch_up_days(serving, first_files, "2025-03-20", run).collect()}
+    assert out == {1: "d20"}
+    later = first_files.unionByName(_files(spark, [
+        ("c", "2025-03-21", _post(3, title="d21"), 0),
+        ("d", "2025-03-20", _post(1, title="late copy of a day already applied"), 9),
+    ]))
+    out = {r.site_index: r.title for r in landing.catch_up_days(serving, later, "2025-03-20", run).collect()}
+    assert out == {1: "d20", 3: "d21"}
+    assert landing.AppliedLog(spark, f"{run}/applied_days").last() == "2025-03-21"
