@@ -191,13 +191,17 @@ def write_daily_tables(files: DataFrame, root: str, base: str = "posts") -> Data
     new = day_rows.withColumn("table", table_name).drop("written_at")
     store = PartitionedVersions(spark, root)
     schema = T.StructType(new.schema.fields)
-    # One name per landing day: a short list whatever the data size.
-    tables = sorted(r[0] for r in new.select("table").distinct().collect())
-    if tables:
-        existing = store.read(schema).where(F.col("table").isin(tables))
-        both = existing.withColumn("_update", F.lit(0)).unionByName(new.withColumn("_update", F.lit(1)))
-        merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns)
-        store.write(merged.select(*new.columns), tables)
+    existing = store.read(schema).join(new.select("table").distinct(), "table", "left_semi")
+    both = existing.withColumn("_update", F.lit(0)).unionByName(new.withColumn("_update", F.lit(1)))
+    merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns).select(*new.columns)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One name per landing day: a short list whatever the data size.
+        tables = sorted(r[0] for r in merged.select("table").distinct().collect())
+        if tables:
+            store.write(merged, tables)
+    finally:
+        merged.unpersist()
     return store.read(schema).select("ingest_date", *CLEANED_COLUMNS)
 
 
