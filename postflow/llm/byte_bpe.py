@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 #: The pattern that cuts texts into pre-tokens, as published with the vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers, and texts it handles together.
-_REMEMBERED = 1 << 19
-_TEXTS_AT_ONCE = 256
+_REMEMBERED = 1 << 16
+_TEXTS_AT_ONCE = 128
 #: Bytes as characters that neither normalisation nor white-space handling touches.
 _CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 

@@ -55,7 +55,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(t or b"", shingle_words) for t in pc.cast(texts, pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_fingerprint(t.as_py() or b"", shingle_words) for t in pc.cast(texts, pa.binary())], pa.int64())
 
     return fingerprints(text)
 

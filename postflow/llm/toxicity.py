@@ -43,6 +43,8 @@ DISGUISES = str.maketrans("013457@$!", "oieastasi")
 
 FEATURES = ["hits", "density", "severity", "distinct", "addressed", "capitals", "emphasis", "disguised"]
 _STEMS = (4, 5, 6, 7, 8)
+#: Words whose weights a worker remembers.
+_REMEMBERED = 1 << 16
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*]+[^\W\d_]+)+")
 
@@ -56,7 +58,7 @@ class _Weights(dict):
 
     def __missing__(self, word: str) -> float:
         found = max([self.lexicon.get(word + "$", 0.0), *(self.lexicon.get(word[:k], 0.0) for k in _STEMS if len(word) >= k)])
-        if len(self) > 1 << 19:
+        if len(self) >= _REMEMBERED:
             self.clear()
         self[word] = found
         return found
