@@ -24,7 +24,11 @@ JSON_READ_OPTIONS = {
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
 }
+_STRICT = {k: v for k, v in JSON_READ_OPTIONS.items() if k.startswith("allow")}
+# Put behind a text inside an array: it comes out as the second element only if the text is one JSON value.
+_MARKER = "end of text"
 
 
 def starts_object(text: Column) -> Column:
@@ -32,6 +36,17 @@ def starts_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
+def is_one_json(text: Column) -> Column:
+    """True when the whole text is one JSON value, with nothing behind it."""
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(parts) == 2) & (parts[1] == _MARKER), F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    return starts_object(text) & is_one_json(text)
+
+
 def _starts_array(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^[ \t\r\n]*\["), F.lit(False))
 
@@ -41,15 +56,18 @@ def json_records(text: Column) -> Column:
 
     Lines are split at ``\\n``.  An empty line gives nothing, a top-level array
     gives the JSON text of each element, any other line gives itself.  An array
-    that does not parse gives the line itself, so it reads as one corrupt
+    that is not valid JSON gives the line itself, so it reads as one corrupt
     record.  NULL and empty text give an empty array.
     """
 
     def per_line(line: Column) -> Column:
-        elements = F.from_json(line, "array<string>", {"allowSingleQuotes": "false"})
+        # A string element would come out of array<string> without its quotes, like an object.
+        values = F.from_json(line, "array<variant>", _STRICT)
+        texts = F.from_json(line, "array<string>", _STRICT)
+        quoted = lambda value, text: F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
         return (
             F.when(line == "", F.array().cast("array<string>"))
-            .when(_starts_array(line), F.coalesce(elements, F.array(line)))
+            .when(_starts_array(line) & is_one_json(line), F.zip_with(values, texts, quoted))
             .otherwise(F.array(line))
         )
 
@@ -62,14 +80,9 @@ def parse_post(record_text: Column) -> Column:
     return F.from_json(record_text, RAW_POST_WITH_CORRUPT, JSON_READ_OPTIONS)
 
 
-def post_is_corrupt(record_text: Column, parsed: Column) -> Column:
-    """True unless the record text is one cleanly typed JSON object."""
-    return (
-        record_text.isNull()
-        | ~starts_object(record_text)
-        | parsed.isNull()
-        | parsed[CORRUPT_COLUMN].isNotNull()
-    )
+def post_is_corrupt(is_object: Column, parsed: Column) -> Column:
+    """True unless the record text is one JSON object (``is_object``) with cleanly typed fields."""
+    return ~is_object | parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull()
 
 
 # A character beyond U+FFFF written as an escaped surrogate pair.
@@ -78,7 +91,7 @@ _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 _CONTROL_ESCAPES = [(f"\\u00{hi}{lo}", f"\\u00{hi}{lo.lower()}") for hi, los in (("0", "BEF"), ("1", "ABCDEF")) for lo in los]
 
 
-def plain_json_text(text: Column) -> Column:
+def plain_json_text(text: Column, was_text: Column | None = None) -> Column:
     """JSON text of a nested value with characters written plainly.
 
     When Spark reads a non-string value into a text field it re-serialises it,
@@ -86,7 +99,8 @@ def plain_json_text(text: Column) -> Column:
     characters with upper-case hex.  This gives the plain compact form
     instead: such characters as themselves, control escapes in lower case.
     Only texts that open an array or object, hold a ``\\u`` escape and are
-    valid JSON are rewritten; every other text is returned as it is.
+    valid JSON are rewritten; every other text is returned as it is, as is one
+    for which ``was_text`` holds: a JSON string that happens to hold such text.
     """
     pieces = F.split(text, _SURROGATE_PAIR, -1)
     pairs = F.regexp_extract_all(text, F.lit(f"({_SURROGATE_PAIR})"), 1)
@@ -102,28 +116,36 @@ def plain_json_text(text: Column) -> Column:
         & text.contains("\\u")
         & (F.json_object_keys(text).isNotNull() | F.from_json(text, "array<string>").isNotNull())
     )
+    if was_text is not None:
+        nested = nested & ~F.coalesce(was_text, F.lit(False))
     return F.when(nested, joined).otherwise(text)
 
 
 TEXT_NAMES = [name for name in POST_FIELDS if name not in INTEGER_FIELDS]
 
 
-def plain_texts(parsed: Column) -> Column:
-    """The text fields of a parsed record, in order, through ``plain_json_text``.
+def plain_texts(parsed: Column, record_text: Column) -> Column:
+    """The text fields of a record, parsed from ``record_text``, in order, through ``plain_json_text``.
 
     One ``transform`` holds the rewrite, so it is a single expression however
     many fields there are; callers keep the array as a column of its own.
     """
-    return F.transform(F.array(*[parsed[name] for name in TEXT_NAMES]), plain_json_text)
+    fields = F.array(*[F.struct(F.lit(name).alias("name"), parsed[name].alias("text")) for name in TEXT_NAMES])
+
+    def plain(field: Column) -> Column:
+        # Evaluated only for the rare texts that would otherwise be rewritten.
+        values = F.from_json(record_text, "map<string,variant>", _STRICT)
+        return plain_json_text(field["text"], F.schema_of_variant(values[field["name"]]) == "STRING")
+
+    return F.transform(fields, plain)
 
 
-def post_fields(parsed: Column, is_object: Column, plain: Column | None = None) -> list[Column]:
+def post_fields(parsed: Column, is_object: Column, plain: Column) -> list[Column]:
     """The eleven fields of a parsed record; all NULL unless it is an object.
 
     ``plain`` is the column holding ``plain_texts(parsed)``.
     """
     texts = TEXT_NAMES
-    plain = plain_texts(parsed) if plain is None else plain
     out = []
     for name in POST_FIELDS:
         value = parsed[name] if name in INTEGER_FIELDS else plain[texts.index(name)]

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.json import json_records, parse_post, plain_texts, post_fields, post_is_corrupt, starts_object
+from postflow.functions.json import is_json_object, json_records, parse_post, plain_texts, post_fields, post_is_corrupt
 from postflow.functions.text import decode_utf8
-from postflow.operators.spread import spread_small_input
 
 
 def landed_records(
@@ -27,18 +26,18 @@ def landed_records(
     # above it and never repeat the parse.
     records = F.transform(
         json_records(F.col("content")),
-        lambda text: F.struct(text.alias("record_text"), parse_post(text).alias("parsed")),
+        lambda text: F.struct(text.alias("record_text"), parse_post(text).alias("parsed"), is_json_object(text).alias("is_object")),
     )
-    exploded = spread_small_input(files).select("path", *keep, explode(records).alias("pos", "_rec"))
-    parsed = exploded.select("*", "_rec.record_text", "_rec.parsed").drop("_rec")
-    parsed = parsed.withColumn("_plain", plain_texts(F.col("parsed")))
-    is_object = starts_object(F.col("record_text"))
+    exploded = files.select("path", *keep, explode(records).alias("pos", "_rec"))
+    parsed = exploded.select("*", "_rec.record_text", "_rec.parsed", "_rec.is_object").drop("_rec")
+    parsed = parsed.withColumn("_plain", plain_texts(F.col("parsed"), F.col("record_text")))
+    is_object = F.coalesce("is_object", F.lit(False))
     return parsed.select(
         "path",
         F.col("pos").cast("int").alias("pos"),
         *keep,
         *post_fields(F.col("parsed"), is_object, F.col("_plain")),
-        post_is_corrupt(F.col("record_text"), F.col("parsed")).alias("corrupt"),
+        post_is_corrupt(is_object, F.col("parsed")).alias("corrupt"),
     )
 
 
@@ -51,15 +50,23 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     Columns: ``topic, partition, offset, timestamp``, the ``keep`` columns,
     ``payload``, the eleven fields, ``corrupt``.
     """
-    decoded = spread_small_input(messages).select(
+    decoded = messages.select(
         "topic", "partition", "offset", "timestamp", *keep, decode_utf8(F.col("value")).alias("payload")
     )
     # A one-row generator holds the parse, so filters on the fields never repeat it.
     parsed = decoded.select(
         "topic", "partition", "offset", "timestamp", *keep,
-        F.inline(F.array(F.struct(F.col("payload").alias("payload"), parse_post(F.col("payload")).alias("parsed")))),
-    ).withColumn("_plain", plain_texts(F.col("parsed")))
-    is_object = starts_object(F.col("payload"))
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("payload").alias("payload"),
+                    parse_post(F.col("payload")).alias("parsed"),
+                    is_json_object(F.col("payload")).alias("is_object"),
+                )
+            )
+        ),
+    ).withColumn("_plain", plain_texts(F.col("parsed"), F.col("payload")))
+    is_object = F.col("is_object")
     return parsed.select(
         "topic",
         "partition",
@@ -68,7 +75,7 @@ def message_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         *keep,
         "payload",
         *post_fields(F.col("parsed"), is_object, F.col("_plain")),
-        post_is_corrupt(F.col("payload"), F.col("parsed")).alias("corrupt"),
+        post_is_corrupt(is_object, F.col("parsed")).alias("corrupt"),
     )
 
 

@@ -66,7 +66,8 @@ def clean_and_store(files: DataFrame, run_dir: str) -> DataFrame:
     """Clean ``files``: quarantine the bad records, upsert the rest into the keyed table.
 
     Both outputs are tables under ``run_dir`` (``quarantine`` and ``serving``);
-    the records are parsed once and kept for the two writes.  Returns the keyed
+    the records are parsed once and kept for the two writes.  Bad records of
+    files cleaned earlier stay in the quarantine.  Returns the keyed
     table as written.
     """
     spark = files.sparkSession
@@ -74,7 +75,7 @@ def clean_and_store(files: DataFrame, run_dir: str) -> DataFrame:
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = records.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        VersionedTable(spark, f"{run_dir}/quarantine").write(bad)
+        VersionedTable(spark, f"{run_dir}/quarantine").write_beside(bad, files, "path")
         good = records.where(F.col("reason").isNull()).drop("reason", "corrupt", "content")
         serving = VersionedTable(spark, f"{run_dir}/serving")
         current = serving.read()

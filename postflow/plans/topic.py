@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.json import starts_object
+from postflow.functions.json import is_json_object
 from postflow.functions.text import decode_utf8
 from postflow.functions.validation import reasons
 from postflow.operators.cleaning import clean_posts
@@ -131,7 +131,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
     """Top-level field names beyond the eleven, with message counts and time span."""
     known = F.array(*[F.lit(n) for n in POST_FIELDS])
     payloads = messages.select("timestamp", decode_utf8(F.col("value")).alias("payload"))
-    objects = payloads.where(starts_object(F.col("payload")))
+    objects = payloads.where(is_json_object(F.col("payload")))
     extra = F.array_except(F.array_distinct(F.json_object_keys(F.col("payload"))), known)
     named = objects.select("timestamp", F.explode(extra).alias("field"))
     return named.groupBy("field").agg(

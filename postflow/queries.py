@@ -26,7 +26,7 @@ from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST,
 from postflow.sinks.landing import LANDED_JSON_OPTIONS, read_landed_messages
 from postflow.sinks.tables import VersionedTable, read_epochs, read_parquet_or_empty
 from postflow.sinks.topic import TopicSink, header_text, read_published
-from postflow.sources.tables import read_table, stream_table
+from postflow.sources.tables import read_table, stream_path, stream_table, table_path
 from postflow.sources.topic import TopicSource, read_topic, stream_topic
 from postflow.streaming import jobs
 from postflow.workspace import new_run_dir
@@ -37,11 +37,11 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, TopicSource(path=tables_dir, file_pattern="topic_messages.parquet"))
+    return read_topic(spark, TopicSource(path=table_path(tables_dir, "topic_messages")))
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_topic(spark, TopicSource(path=tables_dir, file_pattern="topic_messages.parquet"))
+    return stream_topic(spark, TopicSource(path=stream_path(tables_dir, "topic_messages")))
 
 
 def _sink(run_dir: str) -> TopicSink:
@@ -413,12 +413,12 @@ def stream_upsert_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stream_upsert_serving(_message_stream(spark, tables_dir), base, f"{run_dir}/serving", _run(run_dir))
 
 
-def stream_dedup_payloads(spark: SparkSession, tables_dir: str, within: str = "48 hours") -> DataFrame:
-    """The topic streamed without payloads repeated within the watermark; the table read back."""
+def stream_dedup_payloads(spark: SparkSession, tables_dir: str, within_hours: int = 48) -> DataFrame:
+    """The topic streamed without payloads repeated within some hours; the table read back."""
     run_dir = new_run_dir(spark, "stream_dedup_payloads")
     root = f"{run_dir}/stream_posts"
-    jobs.stream_dedup_payloads(_message_stream(spark, tables_dir), root, _run(run_dir), within)
-    return read_parquet_or_empty(spark, root, _stream_schema())
+    jobs.stream_dedup_payloads(_message_stream(spark, tables_dir), root, f"{run_dir}/seen", _run(run_dir), within_hours)
+    return read_epochs(spark, root, _stream_schema())
 
 
 # ---------------------------------------------------------------- serving and stream tables

@@ -137,6 +137,14 @@ class VersionedTable:
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_beside(self, df: DataFrame, processed: DataFrame, key: str) -> DataFrame:
+        """Write the next version: ``df`` and the current rows whose ``key`` is not in ``processed``.
+
+        Processing the same input again thus replaces its rows and adds none twice.
+        """
+        current = self.read(df.schema)
+        return self.write(current.join(processed.select(key), key, "left_anti").select(*df.columns).unionByName(df))
+
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, options: dict[str, str] | None = None) -> None:
@@ -196,11 +204,11 @@ class PartitionedVersions:
         if not current:
             return self.spark.createDataFrame([], schema)
         data = self.spark.read.schema(stored).parquet(f"{self.root}/data")
-        committed = F.lit(False)
-        for table, attempt in sorted(current.items()):
-            committed = committed | ((F.col(self.table_col) == table) & (F.col("attempt") == attempt))
-        # A predicate on partition columns only: the scan reads committed folders alone.
-        return data.where(committed).select(*schema.fieldNames())
+        # The filter on a partition column limits the scan to attempts that are still
+        # current; the join, one small row per table, picks each table's own.
+        data = data.where(F.col("attempt").isin(sorted(set(current.values()))))
+        versions = self.spark.createDataFrame(sorted(current.items()), f"`{self.table_col}` string, attempt string")
+        return data.join(F.broadcast(versions), [self.table_col, "attempt"], "left_semi").select(*schema.fieldNames())
 
     def write(self, df: DataFrame, tables: list[str]) -> None:
         """Write ``df`` (rows of the named ``tables``) as their new versions."""

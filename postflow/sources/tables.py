@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path as a pattern: a file stream then takes a single file as well as a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -22,11 +27,11 @@ def stream_table(
 ) -> DataFrame:
     """The same table read as a file stream: each new Parquet file is picked up once.
 
-    The table may be a single file or a folder of files; new files that match
-    the name are read by later micro-batches.
+    The table may be a single file or a folder of files; files added to the
+    folder are read by later micro-batches.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(stream_path(tables_dir, name))

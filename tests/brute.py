@@ -69,9 +69,13 @@ def compact(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+def _not_json(constant):
+    raise ValueError(constant)
+
+
 def _loads(text):
     try:
-        return True, json.loads(text)
+        return True, json.loads(text, parse_constant=_not_json)
     except (ValueError, RecursionError):
         return False, None
 
