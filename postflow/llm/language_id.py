@@ -122,7 +122,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key")).where("text is not null")
     sample = bounded_sample(known, "language", "key", per_language).select("language", trigram_shares("text").alias("x")).toArrow()
     names = np.array(sample["language"].to_pylist(), object)
-    x = sample["x"].combine_chunks().flatten().to_numpy().reshape(len(names), -1).astype(np.float64)
+    x = sample["x"].combine_chunks().flatten().to_numpy().reshape(len(names), N_FEATURES).astype(np.float64)
     codes = {code: family for family, members in FAMILIES.items() for code in members.split()}
     groups: dict[str, list[str]] = {}
     for name in sorted(set(names)):
