@@ -20,6 +20,8 @@ from postflow.workspace import work_root
 
 #: Rows of one key that a single task compares; a larger key is split into blocks of this size.
 BLOCK_ROWS = 20_000
+#: Tasks over which the links of one id are spread.
+SPREAD = 16
 
 
 def deal_by_key(rows: DataFrame, key: str = "key", row_id: str = "id", block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -108,9 +110,21 @@ def components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.explode(F.array("high", "low")).alias("id"), F.col("low").alias("component")).distinct()
         before = state
-        ends = edges.select(F.explode(F.array(F.struct(F.col("low").alias("at"), "low"), F.struct(F.col("high").alias("at"), "low"))).alias("e")).select("e.*")
-        least = ends.groupBy("at").agg(F.min("low").alias("least"))
-        wide = edges.join(least, edges.low == least["at"]).select("high", F.col("least").alias("low"))
-        least = wide.groupBy("high").agg(F.min("low").alias("least"))
-        near = wide.join(least, "high").select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))
+        as_low, as_high = (F.struct(F.col(end).alias("at"), "low", F.lit(end == "low").alias("is_low")) for end in ("low", "high"))
+        ends = edges.select(F.explode(F.array(as_low, as_high)).alias("e")).select("e.*")
+        least = ends.groupBy(F.col("at").alias("low")).agg(F.min("low").alias("least"), F.max("is_low").alias("is_low"))
+        wide = _with_least(edges, "low", least.where("is_low and least < low")).select("high", F.coalesce("least", "low").alias("low"))
+        least = wide.groupBy("high").agg(F.min("low").alias("least"), F.max("low").alias("most"))
+        near = _with_least(wide, "high", least.where("least < most")).select(F.explode(F.array("high", "low")).alias("high"), F.coalesce("least", "low").alias("low"))
         edges = near.where("high > low").distinct().checkpoint()
+
+
+def _with_least(edges: DataFrame, end: str, least: DataFrame) -> DataFrame:
+    """``edges`` with the column ``least`` of their ``end``, null where it has none.
+
+    All edges of a large group can meet at one id, so each id's edges are spread over
+    ``SPREAD`` tasks.  ``least`` is repeated for them; it holds only ids whose edges change.
+    """
+    part = F.pmod(F.xxhash64("high", "low"), F.lit(SPREAD)).cast("int")
+    repeated = least.select(end, "least", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    return edges.withColumn("part", part).join(repeated, [end, "part"], "left")

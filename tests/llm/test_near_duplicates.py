@@ -99,6 +99,16 @@ def test_vectors_match_all_pairs(spark):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
 
 
+def test_groups_of_links(spark):
+    """A star around one id, a long chain, random links, repeats and links to oneself."""
+    draw = random.Random(4)
+    links = [(1000, k) for k in range(1001, 1400)] + [(5, 1200)] + [(k, k + 1) for k in range(2000, 2050)]
+    links += [(draw.randrange(3000, 3200), draw.randrange(3000, 3200)) for _ in range(120)] + [(7, 7), (5, 1200)]
+    ids = {i for link in links if link[0] != link[1] for i in link}
+    got = {r["id"]: r["component"] for r in pairs.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == smallest_in_reach(ids, [link for link in links if link[0] != link[1]])
+
+
 def test_empty_tables(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
     assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
