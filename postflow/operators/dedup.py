@@ -13,11 +13,11 @@ from postflow.operators.latest import earliest_per_key
 def dedup_keep_null_keys(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per non-null ``key``, the one with the smallest ``order``; NULL keys all kept.
 
-    Only rows with a key are grouped; rows without one pass through unshuffled.
+    One grouping reads the input once: each row without a key is a group of its own,
+    so these rows also spread over all tasks.
     """
-    columns = df.columns
-    keyed = earliest_per_key(df.where(F.col(key).isNotNull()), [key], order, columns).select(*columns)
-    return keyed.unionByName(df.where(F.col(key).isNull()))
+    own = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    return earliest_per_key(df.withColumn("_own", own), [key, "_own"], order, df.columns).select(*df.columns)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def upsert_by_key(
     columns: Sequence[str],
     order: Sequence[str] | None = None,
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    unique: bool = False,
 ) -> DataFrame:
     """``current`` with every key of ``updates`` replaced; one row per key.
 
@@ -37,16 +38,15 @@ def upsert_by_key(
     ``order`` the row with the greatest ``order`` tuple wins, the update on
     ties.  ``updates`` may hold several rows per key; without ``order`` the
     greatest row (by its columns, NULL lowest) of a key is taken, so the
-    result is the same on every run.
+    result is the same on every run.  Callers whose updates already hold one row
+    per key say so with ``unique``, which saves grouping them again.
     """
     columns = list(columns)
     work_root(updates.sparkSession)
     ranked = updates.select(*columns)
-    if order:
-        ranked = latest_per_key(ranked, [key], list(order), columns).select(*columns)
-    else:
-        values = [c for c in columns if c != key]
-        ranked = latest_per_key(ranked, [key], values, columns).select(*columns)
+    if not unique:
+        rank = list(order) if order else [c for c in columns if c != key]
+        ranked = latest_per_key(ranked, [key], rank, columns).select(*columns)
     ranked = ranked.checkpoint(eager=True)
     keys = ranked.select(key)
     if ranked.count() <= broadcast_limit:

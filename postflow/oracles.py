@@ -3,7 +3,7 @@
 Each statement lives beside the job it states; this module only gathers them
 by job name, so that tests can run every one against its job.  The tables are
 views named after their files: ``landed_files``, ``posts``, ``post_requests``, ``serving_posts``,
-``stream_posts`` and ``topic_messages``.
+``stream_posts``, ``stream_writes``, ``stream_commits`` and ``topic_messages``.
 """
 
 from postflow.plans import landing_sql, posts, requests, serving, stream_table, topic
@@ -33,6 +33,7 @@ BY_QUERY: dict[str, str] = {
     "page_serving_rows": serving.PAGE_SERVING_ROWS_SQL,
     "sort_by_category": serving.SORT_BY_CATEGORY_SQL,
     "sort_by_media_type": serving.SORT_BY_MEDIA_TYPE_SQL,
+    "related_tags": serving.RELATED_TAGS_SQL,
     "read_source_table": posts.READ_SOURCE_TABLE_SQL,
     "page_source_rows": posts.PAGE_SOURCE_ROWS_SQL,
     "sample_source_with_replacement": posts.SAMPLE_WITH_REPLACEMENT_SQL,
@@ -47,6 +48,8 @@ BY_QUERY: dict[str, str] = {
     "reconcile_batch_stream": stream_table.RECONCILE_SQL,
     "combined_serving_view": stream_table.COMBINED_VIEW_SQL,
     "stream_table_repeats_by_day": stream_table.REPEATS_BY_DAY_SQL,
+    "compact_stream_table": stream_table.COMMITTED_ROWS_SQL,
+    "serving_table_with_pending_deltas": stream_table.SERVING_WITH_PENDING_SQL,
     "rejected_requests": requests.REJECTED_REQUESTS_SQL,
     "rejection_reason_counts": requests.REJECTION_COUNTS_SQL,
     "ingest_requests": requests.ACCEPTED_REQUESTS_SQL,

@@ -119,14 +119,13 @@ def dedup_landed_by_index(files: DataFrame) -> DataFrame:
     return earliest.select("index", "path", "pos", *[c for c in POST_FIELDS if c != "index"])
 
 
-def upsert(current: DataFrame, updates: DataFrame, order: list[str] | None = None) -> DataFrame:
+def upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Per ``site_index``, the update row when there is one, else the current row.
 
-    With ``order``, rows are ranked by those columns and an update wins only
-    ties.  Current rows without an update are never shuffled (see
-    ``operators.upsert``).
+    ``updates`` holds one row per key, as the cleaning gives them.  Current rows
+    without an update are never shuffled (see ``operators.upsert``).
     """
-    return upsert_by_key(current, updates, "site_index", SERVING_COLUMNS, order)
+    return upsert_by_key(current, updates, "site_index", SERVING_COLUMNS, unique=True)
 
 
 def _as_serving(cleaned: DataFrame) -> DataFrame:
@@ -192,13 +191,14 @@ def write_daily_tables(files: DataFrame, root: str, base: str = "posts") -> Data
     new = day_rows.withColumn("table", table_name).drop("written_at")
     store = PartitionedVersions(spark, root)
     schema = T.StructType(new.schema.fields)
-    # One name per landing day: a short list whatever the data size.
-    tables = sorted(r[0] for r in new.select("table").distinct().collect())
+    # One name per landing day: a short list whatever the data size, read without the file texts.
+    days = files.where("ingest_date is not null").select(table_name.alias("table")).distinct()
+    tables = sorted(r[0] for r in days.collect())
     if tables:
         existing = store.read(schema).where(F.col("table").isin(tables))
         both = existing.withColumn("_update", F.lit(0)).unionByName(new.withColumn("_update", F.lit(1)))
         merged = latest_per_key(both, ["table", "site_index"], ["_update"], new.columns)
-        store.write(merged.select(*new.columns), tables)
+        store.write(merged.select(*new.columns).hint("rebalance", "table"), tables)  # a few files per day
     return store.read(schema).select("ingest_date", *CLEANED_COLUMNS)
 
 

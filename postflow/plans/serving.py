@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import media_type
@@ -88,3 +88,28 @@ SELECT CAST(row_number() OVER (ORDER BY media_type ASC NULLS LAST, site_index) A
        site_index, is_image_or_video, media_type
 FROM classed ORDER BY rank LIMIT 100
 """
+
+
+def related_tags(serving: DataFrame, n: int = 10) -> DataFrame:
+    """For each tag, the ``n`` tags that most often share a post with it, ranked from 1.
+
+    ``posts`` counts the posts that hold both; ties go to the tag that comes first.
+    Each pair is counted once, in one direction, and read in both afterwards.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter("tags", lambda t: t != "")))
+    firsts = serving.select(tags.alias("tags")).select("tags", F.posexplode("tags").alias("at", "a"))
+    later = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = firsts.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("posts"))
+    both = F.array(F.struct(F.col("a").alias("tag"), F.col("b").alias("related")), F.struct(F.col("b").alias("tag"), F.col("a").alias("related")))
+    ranked = pairs.select("posts", F.inline(both)).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("posts"), "related"))
+    )
+    return ranked.where(F.col("rank") <= n).select("tag", "rank", "related", "posts")
+
+
+RELATED_TAGS_SQL = """
+WITH held AS (SELECT DISTINCT p.id, t.tag FROM (SELECT row_number() OVER () AS id, tags FROM serving_posts) p, unnest(p.tags) AS t(tag) WHERE t.tag <> ''),
+counted AS (SELECT x.tag, y.tag AS related, count(*) AS posts FROM held x JOIN held y ON x.id = y.id AND x.tag <> y.tag GROUP BY ALL)
+SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY posts DESC, related) AS rank, related, posts
+FROM counted QUALIFY rank <= 10
+"""

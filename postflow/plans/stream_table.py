@@ -14,6 +14,7 @@ from postflow.functions.text import split_tags, tags_to_set, utc_date
 from postflow.operators.compare import diff_keyed
 from postflow.operators.latest import latest_per_key
 from postflow.schemas import SERVING_COLUMNS, SERVING_VALUE_COLUMNS, STREAM_COLUMNS
+from postflow.sinks.tables import VersionedTable
 
 STREAM_TIEBREAK = [
     "time_stamp",
@@ -80,6 +81,41 @@ def combined_view(serving: DataFrame, stream: DataFrame) -> DataFrame:
     return latest_per_key(both, ["site_index"], ["updated_at", "_stream"], cols).select(*cols)
 
 
+def committed_rows(writes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The rows of ``writes`` whose ``epoch`` and ``attempt`` are committed, repeats included."""
+    return writes.join(commits, ["epoch", "attempt"], "left_semi")
+
+
+def serving_with_pending(serving: DataFrame, writes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The keyed table as it stands while a stream upserts into it.
+
+    ``serving`` is the last compacted version; the newest committed change of a key
+    replaces its row unless that row is newer.  Uncommitted attempts never show, so
+    each micro-batch is seen whole or not at all.
+    """
+    view = combined_view(serving, committed_rows(writes, commits))
+    return view.withColumnRenamed("updated_at", "written_at").select(*SERVING_COLUMNS)
+
+
+def compact_stream_table(writes: DataFrame, commits: DataFrame, root: str) -> DataFrame:
+    """Rewrite the committed micro-batches as a few large files, as a new version of the table under ``root``.
+
+    The version also holds one marker row per epoch it covers, empty epochs included,
+    so rows and covered epochs are published together.  A later run adds only epochs
+    that were committed since, and writes nothing if there are none.
+    """
+    table = VersionedTable(writes.sparkSession, root)
+    current, pending = table.read(), commits.select("epoch", "attempt")
+    if current is not None:
+        pending = pending.join(current.where("covers"), "epoch", "left_anti")
+    if current is None or not pending.isEmpty():
+        rows = committed_rows(writes, pending).select("epoch", *STREAM_COLUMNS, F.lit(False).alias("covers"))
+        marks = pending.select("epoch", F.lit(True).alias("covers")).distinct()
+        added = rows.unionByName(marks, allowMissingColumns=True)
+        current = table.write((added if current is None else current.unionByName(added)).hint("rebalance"))
+    return current.where("not covers").drop("covers")
+
+
 def repeats_by_day(stream: DataFrame) -> DataFrame:
     """Per UTC day of message time: rows, distinct rows, repeats, keyless rows, keys.
 
@@ -183,3 +219,14 @@ WITH s AS (SELECT *, CAST(timezone('UTC', time_stamp) AS DATE) AS day FROM strea
 SELECT a.day, a.rows, d.distinct_rows, a.rows - d.distinct_rows AS repeated, a.null_key, a.keys
 FROM a JOIN d USING (day)
 """
+
+COMMITTED_ROWS_SQL = """
+SELECT epoch, category, site_index, title, description, follower_count, tag_list, is_image_or_video, image_src, time_stamp
+FROM stream_writes w
+WHERE EXISTS (SELECT 1 FROM stream_commits c WHERE c.epoch = w.epoch AND c.attempt = w.attempt)
+"""
+
+SERVING_WITH_PENDING_SQL = f"""
+WITH stream_posts AS (SELECT * EXCLUDE (epoch) FROM ({COMMITTED_ROWS_SQL}))
+SELECT * EXCLUDE (source) FROM ({COMBINED_VIEW_SQL})
+"""

@@ -22,6 +22,7 @@ from postflow.operators.dedup import distinct_rows
 from postflow.operators.selection import page, sample_fraction, sample_with_replacement
 from postflow.plans import landing, posts, requests, serving, topic
 from postflow.plans import stream_table as layers
+from postflow.plans.trace import trace_posts
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST, STREAM_COLUMNS
 from postflow.sinks.landing import LANDED_JSON_OPTIONS, read_landed_messages
 from postflow.sinks.tables import VersionedTable, read_epochs, read_parquet_or_empty
@@ -493,3 +494,29 @@ def stream_table_repeats_by_day(spark: SparkSession, tables_dir: str) -> DataFra
     """Whole-row repeats and keyless rows of the stream table per day."""
     return layers.repeats_by_day(_stream_posts(spark, tables_dir))
 
+
+def _writes_and_commits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "stream_writes"), read_table(spark, tables_dir, "stream_commits")
+
+
+def compact_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The committed micro-batches of the stream table, rewritten as a few large files."""
+    return layers.compact_stream_table(*_writes_and_commits(spark, tables_dir), new_run_dir(spark, "compact_stream_table"))
+
+
+def serving_table_with_pending_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed serving table merged with the changes committed since its last version."""
+    return layers.serving_with_pending(_serving(spark, tables_dir), *_writes_and_commits(spark, tables_dir))
+
+
+def related_tags(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each tag, the tags that most often share a post with it."""
+    return serving.related_tags(_serving(spark, tables_dir), n)
+
+
+def trace_posts_across_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each layer, from the source to the stream table, holds each post."""
+    return trace_posts(
+        _posts(spark, tables_dir), read_table(spark, tables_dir, "post_requests"), _messages(spark, tables_dir),
+        _files(spark, tables_dir), _serving(spark, tables_dir), _stream_posts(spark, tables_dir),
+    )

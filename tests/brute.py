@@ -770,3 +770,17 @@ def stream_ingest_requests(d):
 
 def read_serving_table(d):
     return [tuple(r[c] for c in SERVING) for r in load(d, "serving_posts")]
+
+
+def trace_posts_across_layers(d):
+    layers = [
+        [r["index"] for r in load(d, "posts")],
+        [r[1 + FIELDS.index("index")] for r in ingest_requests(d)],
+        [m["index"] for m in _good_messages(d)],
+        [r["index"] for r in good(landed(d))],
+        [r["site_index"] for r in load(d, "serving_posts")],
+        [r["site_index"] for r in load(d, "stream_posts")],
+    ]
+    source, requests, messages, records, serving, stream = map(Counter, layers)
+    keys = set().union(*layers) - {None}
+    return [(k, source[k] > 0, requests[k], messages[k], records[k], serving[k] > 0, stream[k]) for k in keys]

@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import io
 import json
+import os
 import tempfile
 
 import pytest
@@ -238,8 +239,6 @@ def test_uncommitted_writes_are_never_read(spark):
 
 
 def test_real_landing_folder_feeds_the_same_cleaning(spark):
-    import os
-
     from postflow.sources.landing import read_landing_folder
 
     root = _run_dir()
@@ -261,8 +260,6 @@ def test_real_landing_folder_feeds_the_same_cleaning(spark):
 
 
 def test_batch_ingest_lands_accepted_requests_by_utc_date(spark):
-    import os
-
     from postflow.plans.requests import ingest_and_land
     from postflow.sinks.landing import read_landed_messages
     from postflow.sinks.topic import TopicSink, read_published
@@ -328,3 +325,28 @@ def test_catch_up_applies_only_days_after_the_last(spark):
     out = {r.site_index: r.title for r in landing.catch_up_days(serving, later, "2025-03-20", run).collect()}
     assert out == {1: "d20", 3: "d21"}
     assert landing.AppliedLog(spark, f"{run}/applied_days").last() == "2025-03-21"
+
+
+def test_compaction_adds_only_new_epochs(spark):
+    from postflow.plans.stream_table import compact_stream_table
+    from postflow.schemas import STREAM_COLUMNS
+
+    rows_in = [(0, 1, 10), (0, 1, 10), (0, 2, 11), (1, 1, 12), (3, 1, 13)]
+    writes = spark.createDataFrame(rows_in, "epoch long, attempt int, site_index long")
+    for c in STREAM_COLUMNS:
+        if c != "site_index":
+            writes = writes.withColumn(c, F.lit(None).cast("timestamp" if c == "time_stamp" else "string"))
+    commits = lambda *pairs: spark.createDataFrame(list(pairs), "epoch long, attempt int")
+    keys = lambda df: sorted((r.epoch, r.site_index) for r in df.collect())
+    run = _run_dir()
+    assert keys(compact_stream_table(writes, commits((0, 1), (2, 5)), run)) == [(0, 10), (0, 10)]
+    versions = sorted(p for p, _, _ in os.walk(run))
+    assert keys(compact_stream_table(writes, commits((0, 1), (2, 5)), run)) == [(0, 10), (0, 10)]
+    assert sorted(p for p, _, _ in os.walk(run)) == versions
+    assert keys(compact_stream_table(writes, commits((0, 1), (1, 1), (2, 5)), run)) == [(0, 10), (0, 10), (1, 12)]
+
+
+def test_dedup_reads_its_input_once(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    plan = _plan(landing.dedup_landed_by_unique_id(files))
+    assert len({line for line in plan.splitlines() if "Scan parquet" in line and line.startswith("(")}) == 1

@@ -11,7 +11,7 @@ from postflow import oracles, queries
 from tests.brute import micros
 from tests.compare import multiset, rows
 
-VIEWS = ["landed_files", "posts", "post_requests", "serving_posts", "stream_posts", "topic_messages"]
+VIEWS = ["landed_files", "posts", "post_requests", "serving_posts", "stream_posts", "stream_writes", "stream_commits", "topic_messages"]
 
 
 def _duck_rows(tables, sql):

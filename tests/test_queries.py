@@ -28,7 +28,7 @@ DIRECT = [
     "stream_quarantine_bad_messages", "land_messages_by_date", "preview_serving", "preview_serving_narrow",
     "select_serving_narrow", "page_serving_rows", "sort_by_category", "sort_by_media_type",
     "dedup_stream_table", "latest_per_key_stream_table", "reconcile_batch_stream", "combined_serving_view",
-    "stream_table_repeats_by_day", "read_serving_table",
+    "stream_table_repeats_by_day", "read_serving_table", "trace_posts_across_layers",
 ]
 
 # Jobs whose message values compare by parsed JSON, not bytes.
