@@ -6,6 +6,8 @@ field then labels what they leave open.  Its nodes are the words that hold a dig
 potential, and so do nodes that repeat each other (the same address, or the same last
 digits), however far apart they stand.  Loopy message passing over each text thereby
 labels a number that is written without its usual marks like its other mentions.
+Repeats of a number that the patterns found have a potential of their own: that a number
+which they never found occurs twice does not make it personal data.
 Nodes inside a span that the patterns found keep that span's kind.
 """
 
@@ -69,6 +71,10 @@ def _properties(word: str, digits: str) -> tuple[int, ...]:
     return ("@" in word, int(size), min(4, word.count(".")), "+" in word, "(" in word, "-" in word, any(map(str.isalpha, word)))
 
 
+#: Neighbours, repeats of a node that the patterns found, and repeats that they all missed.
+EDGES = ("neighbours", "found", "missed")
+
+
 class _Graph:
     """The nodes of a batch of texts, their properties, known labels (-1: open) and edges."""
 
@@ -76,11 +82,14 @@ class _Graph:
         self.at: list[tuple[int, int, int]] = []
         self.properties: list[tuple[int, ...]] = []
         self.label: list[int] = []
-        self.edges: list[tuple[int, int, int]] = []  # (node, later node, 0 for neighbours or 1 for repeats)
+        self.edges: list[tuple[int, int, int]] = []  # (node, later node, its place in EDGES)
 
     def add(self, row: int, text: str, spans: list[tuple[int, int, int]], outside: int = -1) -> None:
-        """``outside``: the label of nodes that no span covers; spans are sorted."""
-        last_end, seen, covering, k = -9, {}, [], 0
+        """``outside``: the label of nodes that no span covers; spans are sorted.
+
+        With 0, such a node still gets the kind of a covered one that it repeats.
+        """
+        last_end, mentions, covering, k = -9, {}, [], 0
         for m in _NODE.finditer(text):
             word = m[0].strip(_EDGE)
             if not word:
@@ -97,12 +106,38 @@ class _Graph:
             self.label.append(covering[0][2] + 1 if covering else outside)
             if start - last_end <= 3:
                 self.edges.append((node - 1, node, 0))
+            if covering and end >= covering[0][1]:  # the last node of a span stands for its whole number
+                digits = _DIGITS.sub("", text[covering[0][0] : covering[0][1]])
             same = word.lower() if "@" in word else digits[-7:] if len(digits) >= 7 else None
             if same is not None:
-                if same in seen:
-                    self.edges.append((seen[same], node, 1))
-                seen[same] = node
+                mentions.setdefault(same, []).append(node)
             last_end = end
+        for nodes in mentions.values():
+            # Open mentions are joined to a covered one, if there is any, not to each other.
+            last = next((n for n in nodes if self.label[n] > 0), None)
+            if last is None:
+                self.edges += [(a, b, 2) for a, b in zip(nodes, nodes[1:])]
+                continue
+            for node in nodes:
+                if node != last:
+                    self.edges.append((min(node, last), max(node, last), 1))
+                if self.label[node] > 0:
+                    last = node
+                elif outside == 0:
+                    self.label[node] = self.label[last]
+
+    def add_unmarked(self, text: str, spans: list[tuple[int, int, int]]) -> None:
+        """Add card and phone numbers as if missed by the patterns: of their kind beside the marked mention, none alone."""
+        for start, end, kind in spans:
+            if KINDS[kind] not in ("card", "phone"):
+                continue
+            marked, parts = text[start:end], _DIGITS.sub(" ", text[start:end]).split()
+            number = "".join(parts)
+            for bare in {" ".join(parts), number, number[-7:]}:
+                self.add(0, bare, [], outside=0)
+                for first, second in ((marked, bare), (bare, marked)):
+                    at = len(first) + 4  # too far apart to be neighbours
+                    self.add(0, first.ljust(at) + second, [(0, len(first), kind), (at, at + len(second), kind)])
 
 
 class SkipChain:
@@ -140,6 +175,8 @@ class SkipChain:
 def fit(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_texts: int = SAMPLE_TEXTS) -> SkipChain:
     """Learn the potentials from about ``sample_texts`` texts, with the patterns' spans as labels.
 
+    A number that the patterns miss counts as none, unless it repeats one that they find;
+    found card and phone numbers are also learned from as if they were repeated and missed.
     The potentials maximise the pseudo-likelihood: each node's label given its properties
     and its neighbours' labels.  Nodes that agree in all of these are counted in Spark, so
     only the counts of distinct cases reach the session.
@@ -149,20 +186,21 @@ def fit(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_te
     def cases(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts.to_pylist():
-            graph = _Graph()
-            graph.add(0, value or "", exact_spans(value or ""), outside=0)
+            graph, spans = _Graph(), exact_spans(value or "")
+            graph.add(0, value or "", spans, outside=0)
+            graph.add_unmarked(value or "", spans)
             around: list[list[str]] = [[] for _ in graph.at]
             for a, b, kind in graph.edges:
                 around[a].append(f"{kind}>{graph.label[b]}")
                 around[b].append(f"{kind}<{graph.label[a]}")
-            out.append([" ".join([str(y), *map(str, map(int, p)), *sorted(n)]) for y, p, n in zip(graph.label, graph.properties, around)])
+            out.append([" ".join([str(y), *map(str, map(int, p)), *sorted(set(n))]) for y, p, n in zip(graph.label, graph.properties, around)])
         return pa.array(out, pa.list_(pa.string()))
 
     total = documents.count()
     share = F.pmod(F.xxhash64(F.col(key), F.lit("field")), F.lit(1 << 30)) * max(1, total) < F.lit(float(sample_texts << 30))
     counted = documents.where(share).select(F.explode(cases(text)).alias("case")).groupBy("case").count().toPandas()
     labels, width = len(KINDS) + 1, sum(_PROPERTIES)
-    x = np.zeros((len(counted), width + 4 * labels))
+    x = np.zeros((len(counted), width + 2 * len(EDGES) * labels))
     y = np.zeros(len(counted), np.int64)
     first = np.concatenate(([0], np.cumsum(_PROPERTIES)[:-1]))
     for row, case in enumerate(counted["case"]):
@@ -178,7 +216,7 @@ def fit(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_te
         p = np.exp(score - score.max(axis=1, keepdims=True))
         slope = x.T @ (weight * (np.eye(labels)[y] - p / p.sum(axis=1, keepdims=True))) - 0.1 * w
         w += slope / (1 + (x.sum(axis=1, keepdims=True) * weight * x).sum(axis=0)[:, None]) * 4
-    ahead, behind = (w[width:].reshape(2, 2, labels, labels)[:, side] for side in (0, 1))
+    ahead, behind = (w[width:].reshape(len(EDGES), 2, labels, labels)[:, side] for side in (0, 1))
     return SkipChain(w[:width], (ahead.transpose(0, 2, 1) + behind) / 2)
 
 

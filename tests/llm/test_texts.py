@@ -77,7 +77,17 @@ def test_repeated_number_is_found_without_its_usual_marks(spark):
         elif "apples" in text:
             assert got[i]["clean"] == text
         elif "call" in text:
-            assert "[PHONE]" in got[i]["clean"] and "[EMAIL]" in got[i]["clean"] and "@" not in got[i]["clean"]
+            assert got[i]["clean"] == "call [PHONE] now, or mail [EMAIL] soon. Again: [PHONE] at noon"
+            again = text.index("0", text.index("Again"))
+            assert (again, again + 10, "phone", False) in [(s["start"], s["end"], s["kind"], s["exact"]) for s in got[i]["s"]]
+
+
+def test_unmarked_repeats_are_found_though_none_were_learned_from(spark):
+    marked = [f"call +49 30 {k}1234567 or pay with 4111 1111 1111 1111, order {k}00{k}00{k}" for k in range(10, 90)] * 4
+    model = pii.fit(texts_table(spark, marked))
+    texts = ["+49 (30) 765 43 21 it is. Again: 0307654321 or 7654321", "order 5500550055 or 0307654321"]
+    clean = [r[0] for r in texts_table(spark, texts).orderBy("doc_id").select(pii.redact(model)("text")).collect()]
+    assert clean == ["[PHONE] it is. Again: [PHONE] or [PHONE]", texts[1]]
 
 
 def test_quality_counts(spark):
