@@ -26,10 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, a null id last.
+
+    Ids can be null or repeated, so rows are told apart by a number that is written with them.
+    """
+    folder = new_run_dir(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_duplicates(rows.select("row_number", "doc.text"), key="row_number").select("row_number", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = rows.select("row_number", "doc.doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number"))
+    return rows.join(first, "row_number", "left_semi").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
