@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import byte_bpe, language_id, mixing, pii, quality, sharding, simhash, toxicity, url_filter, vector_dedup
+from postflow.llm import byte_bpe, language_id, mixing, pii, quality, sharding, simhash, token_files, toxicity, url_filter, vector_dedup
 from postflow.llm.training import held_out
 from postflow.sources.tables import read_table
+from postflow.workspace import new_run_dir
 
 SHARDS = 24
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
@@ -70,6 +74,19 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in packed files of all documents, and a digest of the ids read back."""
+    folder = new_run_dir(spark, "token_files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as definition:
+        token_files.write(read_table(spark, tables_dir, "documents"), folder, definition.read(), END_ID)
+
+    @F.arrow_udf("long")
+    def digest(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in ids], pa.int64())
+
+    return token_files.read(spark, folder).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_crc32"))
+
+
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the exact finds in each document, their digest, and all spans as text."""
     documents = read_table(spark, tables_dir, "documents")
