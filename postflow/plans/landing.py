@@ -21,7 +21,9 @@ from postflow.operators.records import landed_records, quarantine, split_good_ba
 from postflow.operators.selection import number_rows
 from postflow.operators.upsert import upsert_by_key
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, SERVING_COLUMNS
-from postflow.sinks.tables import AppliedLog, PartitionedVersions, VersionedTable
+from postflow.sinks.buckets import BucketedTable
+from postflow.sinks.commits import StaleWrite
+from postflow.sinks.tables import AppliedLog, PartitionedVersions, VersionedTable, read_parquet_or_empty
 from postflow.sinks.topic import TopicSink, publish
 from postflow.sources.landing import select_landing_day, select_landing_prefix
 
@@ -78,10 +80,13 @@ def clean_and_store(files: DataFrame, run_dir: str) -> DataFrame:
         VersionedTable(spark, f"{run_dir}/quarantine").write_beside(bad, files, "path")
         good = records.where(F.col("reason").isNull()).drop("reason", "corrupt", "content")
         serving = VersionedTable(spark, f"{run_dir}/serving")
-        current = serving.read()
-        cleaned = latest_cleaned(good)
-        merged = cleaned if current is None else upsert(current, cleaned.select(*SERVING_COLUMNS))
-        return serving.write(merged.select(*SERVING_COLUMNS))
+        cleaned = latest_cleaned(good).select(*SERVING_COLUMNS)
+        while True:
+            version, current = serving.current_version() or 0, serving.read()
+            try:
+                return serving.write(cleaned if current is None else upsert(current, cleaned), after=version)
+            except StaleWrite:  # merge into the version that another job wrote meanwhile
+                continue
     finally:
         records.unpersist()
 
@@ -128,20 +133,21 @@ def upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert_by_key(current, updates, "site_index", SERVING_COLUMNS, unique=True)
 
 
-def _as_serving(cleaned: DataFrame) -> DataFrame:
-    return cleaned.withColumn("site_index", F.col("site_index").cast("long")).select(*SERVING_COLUMNS)
+def as_serving(cleaned: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows with the columns and types of the serving table, after the ``group`` columns."""
+    return cleaned.withColumn("site_index", F.col("site_index").cast("long")).select(*group, *SERVING_COLUMNS)
 
 
 def merge_day_into_serving(serving: DataFrame, files: DataFrame, day: str, run_dir: str) -> DataFrame:
     """The serving table after upserting one day's cleaned rows, as a new version."""
-    day_rows = _as_serving(clean_landed(select_landing_day(files, day)))
+    day_rows = as_serving(clean_landed(select_landing_day(files, day)))
     merged = upsert(serving, day_rows)
     return VersionedTable(serving.sparkSession, f"{run_dir}/serving").write(merged)
 
 
 def backfill_serving(serving: DataFrame, files: DataFrame, run_dir: str) -> DataFrame:
     """The serving table rebuilt from its contents plus every landed day, as a new version."""
-    merged = upsert(serving, _as_serving(clean_landed(files)))
+    merged = upsert(serving, as_serving(clean_landed(files)))
     return VersionedTable(serving.sparkSession, f"{run_dir}/serving").write(merged)
 
 
@@ -158,7 +164,7 @@ def catch_up_days(serving: DataFrame, files: DataFrame, from_day: str, run_dir:
     table = VersionedTable(spark, f"{run_dir}/serving")
     log = AppliedLog(spark, f"{run_dir}/applied_days")
     last = log.last()
-    current = table.read()
+    version, current = table.current_version() or 0, table.read()
     if current is None:
         current = serving.select(*SERVING_COLUMNS)
     pending = files.where(F.col("ingest_date") >= F.lit(from_day).cast("date"))
@@ -171,12 +177,29 @@ def catch_up_days(serving: DataFrame, files: DataFrame, from_day: str, run_dir:
     latest = latest_per_key(
         good_records(pending), ["index"], ["ingest_date", *LANDED_ORDER], [*POST_FIELDS, "landed_at"]
     ).withColumnRenamed("landed_at", "written_at")
-    rows = _as_serving(clean_posts(latest, keep=("written_at",)).select(*CLEANED_COLUMNS, "written_at"))
-    result = table.write(upsert(current, rows))
+    rows = as_serving(clean_posts(latest, keep=("written_at",)).select(*CLEANED_COLUMNS, "written_at"))
+    result = table.write(upsert(current, rows), after=version)
     log.record(days)
     return result
 
 
+def merge_days_into_buckets(table: BucketedTable, files: DataFrame, run_dir: str) -> None:
+    """Merge each landed day into the serving table, in date order, as a version labelled with the day.
+
+    Days that the table's history names are left out, so a restart goes on where it stopped.
+    The files are parsed once; each merge then reads its own day's rows.
+    """
+    spark = files.sparkSession
+    merged = table.history().select(F.col("label").cast("date").alias("ingest_date"))
+    pending = files.where("ingest_date is not null").join(F.broadcast(merged), "ingest_date", "left_anti")
+    days = sorted(r[0] for r in pending.select("ingest_date").distinct().collect())
+    rows = as_serving(latest_cleaned(good_records(pending), group=("ingest_date",)), group=("ingest_date",))
+    rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{run_dir}/days")
+    stored = read_parquet_or_empty(spark, f"{run_dir}/days", rows.schema)
+    for day in days:
+        table.merge(select_landing_day(stored, day.isoformat()).drop("ingest_date"), label=day.isoformat())
+
+
 def write_daily_tables(files: DataFrame, root: str, base: str = "posts") -> DataFrame:
     """One keyed table per landing day, ``<base>_YYYY_MM_DD``, kept under ``root``.
 

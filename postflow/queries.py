@@ -20,16 +20,19 @@ from pyspark.sql import types as T
 
 from postflow.operators.dedup import distinct_rows
 from postflow.operators.selection import page, sample_fraction, sample_with_replacement
-from postflow.plans import landing, posts, requests, serving, topic
+from postflow.plans import changes, landing, posts, requests, serving, topic
+from postflow.plans.history import version_history
 from postflow.plans import stream_table as layers
 from postflow.plans.trace import trace_posts
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST, STREAM_COLUMNS
+from postflow.sinks.buckets import BucketedTable
 from postflow.sinks.landing import LANDED_JSON_OPTIONS, read_landed_messages
 from postflow.sinks.tables import VersionedTable, read_epochs, read_parquet_or_empty
 from postflow.sinks.topic import TopicSink, header_text, read_published
 from postflow.sources.tables import read_table, stream_path, stream_table, table_path
 from postflow.sources.topic import TopicSource, read_topic, stream_topic
 from postflow.streaming import jobs
+from postflow.streaming.counts import count_posts_by_hour, read_post_counts
 from postflow.workspace import new_run_dir
 
 
@@ -182,6 +185,41 @@ def _cleaned_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in CLEANED_COLUMNS])
 
 
+def _serving_buckets(spark: SparkSession, tables_dir: str, root: str) -> BucketedTable:
+    """The serving table as a new table in buckets of keys."""
+    table = BucketedTable(spark, root, key="site_index", buckets=32)
+    table.create(read_table(spark, tables_dir, "serving_posts"))
+    return table
+
+
+def merge_into_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each landed day into the serving table, rewriting only the buckets it touches; the history of the merges."""
+    run_dir = new_run_dir(spark, "merge_into_buckets")
+    table = _serving_buckets(spark, tables_dir, f"{run_dir}/serving")
+    landing.merge_days_into_buckets(table, _files(spark, tables_dir), run_dir)
+    day = F.col("label").cast("date").alias("ingest_date")
+    return table.history().select("version", day, "inserted", "replaced", "rows", "buckets_written")
+
+
+def push_serving_changes(
+    spark: SparkSession, tables_dir: str, connector: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Send the posts that all landed days add or change to a keyed table; the rows sent.
+
+    ``connector`` and ``options`` name the table as Spark's writers do.  Without them it is
+    a table in buckets, made from the serving table.
+    """
+    run_dir = new_run_dir(spark, "push_serving_changes")
+    found = changes.serving_changes(read_table(spark, tables_dir, "serving_posts"), _files(spark, tables_dir))
+    found.write.parquet(f"{run_dir}/sent")
+    sent = spark.read.parquet(f"{run_dir}/sent")
+    if connector is None:
+        _serving_buckets(spark, tables_dir, f"{run_dir}/external").merge(sent.drop("op"))
+    else:
+        changes.send_rows(sent.drop("op"), connector, options or {})
+    return sent
+
+
 # ---------------------------------------------------------------- request log
 
 
@@ -407,6 +445,18 @@ def stream_quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> Data
     return read_epochs(spark, dead_root, schema)
 
 
+def post_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every post in the topic, with the time it was valid."""
+    return version_history(_messages(spark, tables_dir))
+
+
+def stream_post_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and posts per hour and category, counted while the topic is streamed."""
+    run_dir = new_run_dir(spark, "stream_post_counts_by_hour")
+    count_posts_by_hour(_message_stream(spark, tables_dir), f"{run_dir}/counts", _run(run_dir))
+    return read_post_counts(spark, f"{run_dir}/counts")
+
+
 def stream_upsert_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic streamed into the keyed serving table; the table after the whole topic."""
     run_dir = new_run_dir(spark, "stream_upsert_serving")

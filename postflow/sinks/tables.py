@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postflow.sinks.commits import StaleWrite, publish_once
+
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet data at ``path``, or no rows of ``schema`` when nothing was written."""
@@ -96,9 +98,10 @@ class VersionedTable:
 
     _LOG_SCHEMA = T.StructType(
         [
-            T.StructField("version", T.LongType(), False),
-            T.StructField("path", T.StringType(), False),
-            T.StructField("committed_at", T.TimestampType(), False),
+            T.StructField("version", T.LongType(), True),
+            T.StructField("path", T.StringType(), True),
+            T.StructField("covers", T.LongType(), True),
+            T.StructField("committed_at", T.TimestampType(), True),
         ]
     )
 
@@ -107,11 +110,12 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/commits"
 
-    def _log(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.log_path, self._LOG_SCHEMA)
-
     def _latest(self):
-        return self._log().orderBy(F.col("version").desc()).first()
+        try:
+            log = self.spark.read.schema(self._LOG_SCHEMA).json(self.log_path)
+        except AnalysisException:  # nothing committed yet
+            return None
+        return log.orderBy(F.col("version").desc()).first()
 
     def current_version(self) -> int | None:
         latest = self._latest()
@@ -125,25 +129,45 @@ class VersionedTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(latest["path"])
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return that version read back."""
-        version = (self.current_version() or 0) + 1
-        path = f"{self.root}/version-{version:06d}-{_attempt()}"
+    def covers(self) -> int | None:
+        """What the latest version was said to cover when it was written."""
+        latest = self._latest()
+        return None if latest is None else latest["covers"]
+
+    def write(
+        self, df: DataFrame, partition_by: list[str] | None = None, after: int | None = None, covers: int | None = None
+    ) -> DataFrame:
+        """Write ``df`` as the next version and return that version read back.
+
+        A writer that made ``df`` from the table names the version it read as ``after`` (0: none
+        yet).  If another one was committed since, nothing changes and ``StaleWrite`` is raised.
+        ``covers`` is kept with the version, such as the last micro-batch it holds.
+        """
+        path = f"{self.root}/version-{_attempt()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame([(version, path, _now())], self._LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.log_path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        while True:
+            version = 1 + ((self.current_version() or 0) if after is None else after)
+            row = {"version": version, "path": path, "covers": covers, "committed_at": _now().isoformat()}
+            if publish_once(self.spark, f"{self.log_path}/{version:09d}.json", [row]):
+                return self.spark.read.schema(df.schema).parquet(path)
+            if after is not None:
+                raise StaleWrite(f"version {version} of {self.root} was written by another job")
 
     def write_beside(self, df: DataFrame, processed: DataFrame, key: str) -> DataFrame:
         """Write the next version: ``df`` and the current rows whose ``key`` is not in ``processed``.
 
         Processing the same input again thus replaces its rows and adds none twice.
         """
-        current = self.read(df.schema)
-        return self.write(current.join(processed.select(key), key, "left_anti").select(*df.columns).unionByName(df))
+        while True:
+            version, current = self.current_version() or 0, self.read(df.schema)
+            kept = current.join(processed.select(key), key, "left_anti").select(*df.columns)
+            try:
+                return self.write(kept.unionByName(df), after=version)
+            except StaleWrite:
+                continue
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parquet",
@@ -166,18 +190,24 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parqu
 
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet",
-                options: dict[str, str] | None = None) -> DataFrame:
-    """All committed micro-batch rows under ``root``, with the columns of ``schema``."""
+                options: dict[str, str] | None = None, after: int | None = None) -> DataFrame:
+    """All committed micro-batch rows under ``root``, with the columns of ``schema``.
+
+    With ``after``, only micro-batches with a greater number.  The log stays a table: however
+    many micro-batches there are, the session does not collect them.
+    """
     stored = T.StructType(
         [f for f in schema.fields]
         + [T.StructField("epoch", T.StringType(), True), T.StructField("attempt", T.StringType(), True)]
     )
-    attempts = sorted(CommitLog(spark, f"{root}/_commits").current(first=True).values())
-    if not attempts:
+    log = CommitLog(spark, f"{root}/_commits").rows()
+    if log.isEmpty():
         return spark.createDataFrame([], schema)
     data = spark.read.schema(stored).options(**(options or {})).format(fmt).load(root)
-    # Attempt ids are unique, so the filter prunes the scan to committed folders.
-    return data.where(F.col("attempt").isin(attempts)).select(*schema.fieldNames())
+    if after is not None:  # prunes the scan to later folders
+        data, log = (part.where(F.col(unit).cast("long") > after) for part, unit in ((data, "epoch"), (log, "unit")))
+    first = log.groupBy("unit").agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    return data.join(first.select("attempt"), "attempt", "left_semi").select(*schema.fieldNames())
 
 
 class PartitionedVersions:

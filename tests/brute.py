@@ -784,3 +784,49 @@ def trace_posts_across_layers(d):
     source, requests, messages, records, serving, stream = map(Counter, layers)
     keys = set().union(*layers) - {None}
     return [(k, source[k] > 0, requests[k], messages[k], records[k], serving[k] > 0, stream[k]) for k in keys]
+
+
+def merge_into_buckets(d):
+    table, out = {k: None for k in _serving_rows(d)}, []
+    everything = landed(d)
+    days = sorted({r["ingest_date"] for r in load(d, "landed_files")})
+    for version, day in enumerate(days, 1):
+        keys = {r["index"] for r in good(everything) if r["ingest_date"] == day}
+        new = keys - table.keys()
+        table.update(dict.fromkeys(keys))
+        out.append((version, day, len(new), len(keys) - len(new), len(table)))
+    return out
+
+
+def push_serving_changes(d):
+    held, out = _serving_rows(d), []
+    for row in backfill_serving_all_days(d):
+        if row[0] not in held:
+            out.append((*row, "insert"))
+        elif tuple(row[1:-1]) != tuple(held[row[0]][1:-1]):
+            out.append((*row, "update"))
+    return out
+
+
+def post_version_history(d):
+    posts = {}
+    for m in _good_messages(d):
+        posts.setdefault(m["index"], []).append(m)
+    out = []
+    for index, messages in posts.items():
+        versions = []
+        for m in sorted(messages, key=lambda m: (m["timestamp"], m["partition"], m["offset"])):
+            content = (m["category"], m["title"], m["description"], m["follower_count"], m["is_image_or_video"], m["image_src"], tag_set(m["tag_list"]))
+            if not versions or versions[-1][0] != content:
+                versions.append([content, m["timestamp"], 0])
+            versions[-1][2] += 1
+        for n, (content, start, count) in enumerate(versions, 1):
+            out.append((index, n, *content, start, versions[n][1] if n < len(versions) else None, count))
+    return out
+
+
+def stream_post_counts_by_hour(d):
+    seen = {}
+    for m in _good_messages(d):
+        seen.setdefault((m["timestamp"] // 3_600_000_000 * 3_600_000_000, m["category"]), []).append(m["index"])
+    return [(hour, category, len(indexes), len(set(indexes))) for (hour, category), indexes in seen.items()]

@@ -29,6 +29,7 @@ DIRECT = [
     "select_serving_narrow", "page_serving_rows", "sort_by_category", "sort_by_media_type",
     "dedup_stream_table", "latest_per_key_stream_table", "reconcile_batch_stream", "combined_serving_view",
     "stream_table_repeats_by_day", "read_serving_table", "trace_posts_across_layers",
+    "post_version_history", "stream_post_counts_by_hour", "push_serving_changes",
 ]
 
 # Jobs whose message values compare by parsed JSON, not bytes.
