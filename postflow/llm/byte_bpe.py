@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: The pattern that cuts texts into pre-tokens, as published with the vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker remembers, and texts it handles together.
-_REMEMBERED = 1 << 16
+#: New words after which a worker forgets those it has not met since the last time, and texts it handles together.
+_REMEMBERED = 1 << 17
 _TEXTS_AT_ONCE = 128
 #: Bytes as characters that neither normalisation nor white-space handling touches.
 _CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
@@ -79,6 +79,14 @@ class _Encoder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.cut = regex.compile(pattern)
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _unknown(self, cut: list[list[str]]) -> set[str]:
+        """The words that have no ids yet; those met before the last clearing are taken over."""
+        new = set().union(*cut).difference(self.words)
+        known = {word: self.earlier[word] for word in new if word in self.earlier}
+        self.words.update(known)
+        return new.difference(known)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = []
@@ -86,14 +94,13 @@ class _Encoder:
             words = text.split(" ")
             words[0] = " " + words[0]  # known apart from the same word after a blank
             cut.append(words)
-        new = set().union(*cut).difference(self.words)
+        if len(self.words) > _REMEMBERED:
+            self.words, self.earlier = {}, self.words
+        new = self._unknown(cut)
         uneven = {w for w in new if not (bare := w.removeprefix(" ")) or bare[0].isspace() or bare[-1].isspace()}
         if uneven:  # other white space beside a blank: such a text is one word
             cut = [words if uneven.isdisjoint(words) else ["  " + text] for text, words in zip(texts, cut)]
-            new = set().union(*cut).difference(self.words)
-        if len(self.words) + len(new) > _REMEMBERED:
-            self.words.clear()
-            new = set().union(*cut)
+            new = self._unknown(cut)
         pieces = {w: self.cut.findall(w[2:] if w[:2] == "  " else w[1:] if w[:1] == " " else " " + w) for w in new}
         ids = self._encode_pieces(list(set().union(*pieces.values())))
         self.words.update((w, b"".join(map(ids.__getitem__, own))) for w, own in pieces.items() if w[:2] != "  ")
@@ -119,11 +126,10 @@ def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Callable[[Colu
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Encoder(tokens, model, pattern)
         for texts in batches:
-            rows: list[bytes] = []
-            for at in range(0, len(texts), _TEXTS_AT_ONCE):
-                rows += known.encode([text or "" for text in texts[at : at + _TEXTS_AT_ONCE].to_pylist()])
-            starts = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            for at in range(0, len(texts), _TEXTS_AT_ONCE):  # each part leaves the worker at once
+                rows = known.encode([text or "" for text in texts[at : at + _TEXTS_AT_ONCE].to_pylist()])
+                starts = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows]))).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return encoded
 
