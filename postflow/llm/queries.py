@@ -100,7 +100,7 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Learned from the labelled documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return toxicity.fit(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, tables_dir, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

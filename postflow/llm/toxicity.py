@@ -27,7 +27,7 @@ from postflow.workspace import work_root
 
 #: Labelled rows of each label that the model learns from.
 PER_LABEL = 4000
-#: Entries the lexicon may hold, and the labelled toxic texts that must contain one.
+#: Entries the lexicon holds unless ``fit`` is told otherwise, and the labelled toxic texts that must contain one.
 LEXICON_SIZE = 5000
 LEAST_TEXTS = 5
 #: Scores from which a text counts as toxic.
@@ -93,7 +93,7 @@ def measure(lexicon: dict[str, float], text: Column | str) -> Column:
     return measured(text)
 
 
-def learn_lexicon(sample: DataFrame) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> dict[str, float]:
     """Words (ending in ``$``) and stems that are far more frequent in toxic texts, with their log odds.
 
     ``sample`` has ``text``, ``label`` and ``weight``.  Each text counts once for a word.
@@ -108,7 +108,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
         return {}
     odds = F.log(F.col("bad") / F.lit(totals["bad"]) / ((F.col("good") + 1) / F.lit(totals["good"])))
     top = seen.groupBy("form").agg(*sums).where(F.col("n") >= LEAST_TEXTS).withColumn("odds", odds).where(F.col("odds") > log(8))
-    return {r["form"]: r["odds"] for r in top.orderBy(F.desc(F.col("n") * F.col("odds")), "form").limit(LEXICON_SIZE).collect()}
+    return {r["form"]: r["odds"] for r in top.orderBy(F.desc(F.col("n") * F.col("odds")), "form").limit(size).collect()}
 
 
 @dataclass
@@ -139,18 +139,33 @@ def _margin() -> Column:
     return vector_to_array("rawPrediction")[1].alias("features")
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = PER_LABEL) -> ToxicityModel:
-    """Learn from about ``per_label`` rows of each label (0 and 1); rows without text or label teach nothing."""
-    work_root(labelled.sparkSession)
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key"))
-    sample = bounded_sample(known.where("text is not null and label in (0, 1)"), "label", "key", per_label).checkpoint()
+def fit(
+    documents: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    key: str = "doc_id",
+    per_label: int = PER_LABEL,
+    lexicon_size: int = LEXICON_SIZE,
+) -> ToxicityModel:
+    """Learn from the texts of about ``per_label`` rows of ``labels`` with each label, 0 and 1.
+
+    ``labels`` has ``key`` and ``label`` and is sampled first, so only the chosen keys travel
+    to the scan of ``documents``.  The lexicon keeps the ``lexicon_size`` entries that tell
+    most.  Rows without text or label teach nothing.
+    """
+    work_root(documents.sparkSession)
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = F.broadcast(bounded_sample(known, "label", "key", per_label))
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    sample = texts.join(chosen, "key").checkpoint()
     sizes = {r["label"]: r["s"] for r in sample.groupBy("label").agg(F.sum("weight").alias("s")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, None, None, float(1 in sizes))
-    part = F.pmod(F.xxhash64("key", F.lit("part")), F.lit(3))
-    lexicon = learn_lexicon(sample)
+    part = F.pmod(F.xxhash64("key", F.lit("part")), F.lit(5))
+    lexicon = learn_lexicon(sample.where(part > 0), lexicon_size)
     rows = sample.select("label", "weight", part.alias("part"), measure(lexicon, "text").alias("f")).select("label", "weight", "part", "f.*")
-    rows = _vector(rows).select("label", "weight", "part", "features").coalesce(1).checkpoint()
+    rows = _vector(rows).select("label", "weight", "part", "features").checkpoint().coalesce(1)
     trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=20, maxDepth=3, minInstancesPerNode=5, seed=7).fit(rows.where("part > 0"))
     unseen = trees.transform(rows.where("part = 0")).select("label", "weight", _margin())
     if unseen.select("label").distinct().count() < 2:
