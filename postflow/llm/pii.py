@@ -172,6 +172,11 @@ class SkipChain:
         return total / total.sum(axis=1, keepdims=True)
 
 
+def drawn(key: Column, total: int, wanted: int) -> Column:
+    """True for about ``wanted`` of ``total`` rows, chosen by a hash of ``key``; all of them if there are no more."""
+    return F.pmod(F.xxhash64(key, F.lit("field")), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.lit(float(total)) < F.lit(float(wanted))
+
+
 def fit(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_texts: int = SAMPLE_TEXTS) -> SkipChain:
     """Learn the potentials from about ``sample_texts`` texts, with the patterns' spans as labels.
 
@@ -196,9 +201,7 @@ def fit(documents: DataFrame, text: str = "text", key: str = "doc_id", sample_te
             out.append([" ".join([str(y), *map(str, map(int, p)), *sorted(set(n))]) for y, p, n in zip(graph.label, graph.properties, around)])
         return pa.array(out, pa.list_(pa.string()))
 
-    total = documents.count()
-    share = F.pmod(F.xxhash64(F.col(key), F.lit("field")), F.lit(1 << 30)) * max(1, total) < F.lit(float(sample_texts << 30))
-    counted = documents.where(share).select(F.explode(cases(text)).alias("case")).groupBy("case").count().toPandas()
+    counted = documents.where(drawn(F.col(key), documents.count(), sample_texts)).select(F.explode(cases(text)).alias("case")).groupBy("case").count().toPandas()
     labels, width = len(KINDS) + 1, sum(_PROPERTIES)
     x = np.zeros((len(counted), width + 2 * len(EDGES) * labels))
     y = np.zeros(len(counted), np.int64)
