@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from postflow.llm.worker_state import kept
+
 #: Ids in a block, and the share of a block's distances that its width must fit.
 BLOCK = 1024
 FITTING = 0.9
@@ -39,7 +41,7 @@ FITTING = 0.9
 SEGMENT = 1 << 18
 #: Different words whose ids a worker remembers, and characters of text it encodes together.
 _REMEMBERED = 1 << 18
-_CHARACTERS_AT_ONCE = 1 << 20
+_CHARACTERS_AT_ONCE = 1 << 17
 
 
 def pack(ids: np.ndarray, fitting: float = FITTING) -> bytes:
@@ -190,7 +192,8 @@ def write(documents: DataFrame, folder: str, tokenizer: str, end_id: int, key: s
     schema = rows.select(F.lit(0).alias("part"), F.lit(0).cast("long").alias("first"), F.array("key").alias("keys"), F.array(F.lit(0).cast("long")).alias("ends"), F.lit(b"").alias("ids")).schema
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first, keys, held, size = _Encoder(tokenizer), 0, [], [], 0
+        encoder = kept("token_files", hash(tokenizer), lambda: _Encoder(tokenizer))
+        first, keys, held, size = 0, [], [], 0
         for batch in batches:
             names = iter(batch["key"].to_pylist())
             for texts in _groups(batch["text"].to_pylist()):
