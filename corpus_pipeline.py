@@ -5,7 +5,8 @@ Each stage takes ``(spark, docs, tables_dir)``; all but the last return the colu
 duplicates the one with the smallest id stays, personal data is replaced by its kind,
 sources are mixed to more even weights (so a document of a small source can occur
 twice), and the texts are encoded.  ``run`` writes each stage's result as Parquet under
-the session's shared work folder and reads it again for the next.
+the session's shared work folder and reads it again for the next.  The stages set the
+session to send few texts at once to Python workers.
 """
 
 from __future__ import annotations
@@ -18,10 +19,19 @@ from postflow.sources.tables import read_table
 from postflow.workspace import new_run_dir
 
 
+#: Texts that Python workers get at once.  Spark's default of 10,000 suits short rows; whole texts
+#: fill hundreds of megabytes that way, in the executor as well as in its workers.
+TEXTS_AT_ONCE = 500
+
+
+def _send_few_texts(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents whose probability of being toxic is below the threshold."""
-    held = docs.select(F.struct("*").alias("row"), F.col("text"))
-    scored = queries.toxicity_model(spark, tables_dir).score(held)
+    _send_few_texts(spark)
+    scored = queries.toxicity_model(spark, tables_dir).score(docs.select(F.struct("*").alias("row")), text="row.text")
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
@@ -30,6 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Ids can be null or repeated, so rows are told apart by a number that is written with them.
     """
+    _send_few_texts(spark)
     folder = new_run_dir(spark, "numbered_documents")
     docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("doc")).write.parquet(folder)
     rows = spark.read.parquet(folder)
@@ -41,6 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced by its kind, and ``n_chars`` brought up to date."""
+    _send_few_texts(spark)
     clean = docs.withColumn("text", pii.redact(pii.fit(docs))("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
@@ -52,6 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document's id, source and token ids."""
+    _send_few_texts(spark)
     return docs.select("doc_id", "source", byte_bpe.encoder(queries.vocabulary())("text").alias("token_ids"))
 
 
