@@ -3,11 +3,12 @@
 Two vectors with a cosine of at least ``min_cosine`` lie close on most random lines.
 Every vector is projected on many lines.  Coarse cells of a few lines each (which side
 of the origin a vector falls on) deal vectors to tasks, in enough tables that a pair at
-the smallest cosine shares a cell with probability ``recall``.  Inside a cell, a window
-is centred on each vector's position on every line; pairs are candidates if they fall
-into each other's window on at least as many lines as all but a few in a thousand true
-pairs do, and candidates are kept if their exact cosine, in double precision, is high
-enough.  Equal vectors are merged first.
+the smallest cosine shares a cell with probability ``recall``.  A task sorts its vectors
+along every line and finds the window around each vector by binary search.  Each vector
+in the window collides with the one at its centre.  Pairs are candidates if they collide on
+at least as many lines as all but a few in a thousand true pairs do, and candidates are
+kept if their exact cosine, in double precision, is high enough.  Equal vectors are
+merged first.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.pairs import Forest, components, deal_by_key, partners, whole_runs
+from postflow.llm.pairs import Forest, components, deal_by_key, whole_runs
 from postflow.workspace import work_root
 
 MIN_COSINE = 0.9
@@ -31,6 +32,10 @@ LINES = 32
 MISSED = 0.001
 #: Vectors a cell should hold, from which the number of cells follows.
 CELL_ROWS = 16
+#: Vectors of one cell that a single task compares; a larger cell is split into blocks of this size.
+BLOCK_ROWS = 4000
+#: Pairs whose collisions a task counts at once.
+_PAIRS_AT_ONCE = 1 << 21
 
 
 def table_sizes(rows: int, min_cosine: float, recall: float) -> tuple[int, int]:
@@ -51,6 +56,37 @@ def needed_collisions(min_cosine: float, lines: int = LINES, missed: float = MIS
     return 2 * spread, lines
 
 
+def colliding(places: np.ndarray, runs: np.ndarray, window: float, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one run that lie within ``window`` of each other on at least ``least`` lines.
+
+    ``places`` has a row per vector and a column per line; ``runs`` numbers the cells, in
+    order.  Each pair comes once, its earlier row first.
+    """
+    low = places.min(axis=0)
+    shift = runs[:, None] * (places.max(axis=0) - low + 2 * window + 1) + (places - low)  # cells lie apart on every line
+    order = np.argsort(shift, axis=0, kind="stable")
+    lines = [(shift[own, line], own) for line, own in enumerate(order.T)]
+    after = np.searchsorted(runs, runs, "right") - np.arange(len(runs)) - 1  # later rows of the same cell
+    first = 0
+    while first < len(runs):
+        slots = np.cumsum(after[first:])
+        last = first + max(1, int(np.searchsorted(slots, _PAIRS_AT_ONCE, "right")))
+        slots = slots[: last - first] - after[first:last]
+        counts = np.zeros(int(slots[-1] + after[last - 1]), np.uint8)
+        for line, (ordered, own) in enumerate(lines):
+            centre = shift[first:last, line]
+            start, end = np.searchsorted(ordered, centre - window), np.searchsorted(ordered, centre + window, "right")
+            inside = end - start
+            row = np.repeat(np.arange(last - first), inside)
+            other = own[np.repeat(start - np.cumsum(inside) + inside, inside) + np.arange(len(row))] - first
+            later = other > row
+            counts[slots[row[later]] + other[later] - row[later] - 1] += 1  # a pair occurs once on a line
+        found = np.flatnonzero(counts >= least)
+        row = np.searchsorted(slots, found, "right") - 1
+        yield first + row, first + row + 1 + found - slots[row]
+        first = last
+
+
 def _projections(dimension: int, n: int) -> np.ndarray:
     return np.random.default_rng([dimension, n]).standard_normal((dimension, n))
 
@@ -116,19 +152,22 @@ def near_duplicates(
                 codes[new] = (unit[new] @ cuts > 0).reshape(-1, tables, lines) @ (1 << np.arange(lines))
             return np.argmax(codes[a] == codes[b], axis=1)
 
-        for distance, first in partners(table, runs):
-            close = np.abs(places[first] - places[first + distance]) <= window
-            first = first[close.sum(axis=1) >= least]
-            first = first[np.einsum("ij,ij->i", unit[first], unit[first + distance]) >= min_cosine]
-            if len(first):
-                forest.link(first, first + distance)
-                first = first[first_shared(first, first + distance) == at[first]]
-                np.add.at(found, first, copies[first + distance])
-                np.add.at(found, first + distance, copies[first])
+        block, one_block = table["own"].to_numpy(), table["low"].to_numpy() == table["high"].to_numpy()
+        for a, b in colliding(places, runs, window, least):
+            here = one_block[a] | (block[a] != block[b])  # other pairs of a large cell meet in another task
+            a, b = a[here], b[here]
+            near = np.einsum("ij,ij->i", unit[a], unit[b]) >= min_cosine
+            a, b = a[near], b[near]
+            if len(a):
+                forest.link(a, b)
+                counted = first_shared(a, b) == at[a]
+                a, b = a[counted], b[counted]
+                np.add.at(found, a, copies[b])
+                np.add.at(found, b, copies[a])
         linked = np.flatnonzero((found > 0) | (forest.root != np.arange(len(runs))))
         return pa.record_batch({"id": ids[linked], "peer": ids[forest.root[linked]], "links": found[linked]})
 
-    dealt = deal_by_key(classes.select("id", "copies", "vector", F.posexplode(cells("vector")).alias("table", "key")))
+    dealt = deal_by_key(classes.select("id", "copies", "vector", F.posexplode(cells("vector")).alias("table", "key")), block_rows=BLOCK_ROWS)
     found = dealt.mapInArrow(links, "id long, peer long, links long").checkpoint()
     groups = components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))

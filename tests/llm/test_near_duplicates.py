@@ -112,3 +112,14 @@ def test_groups_of_links(spark):
 def test_empty_tables(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
     assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+
+
+def test_collisions_are_counted_within_cells(monkeypatch):
+    draw = np.random.default_rng(1)
+    places, runs = draw.normal(size=(500, 32)).astype(np.float32), np.sort(np.arange(500) % 23)
+    counts = (np.abs(places[:, None] - places[None]) <= 0.9).sum(axis=2)
+    want = {(a, b) for a in range(500) for b in range(a + 1, 500) if runs[a] == runs[b] and counts[a, b] >= 17}
+    for at_once in (1 << 21, 300):
+        monkeypatch.setattr(vector_dedup, "_PAIRS_AT_ONCE", at_once)
+        got = [pair for a, b in vector_dedup.colliding(places, runs, 0.9, 17) for pair in zip(a.tolist(), b.tolist())]
+        assert len(got) == len(want) and set(got) == want
