@@ -41,7 +41,7 @@ FITTING = 0.9
 SEGMENT = 1 << 18
 #: Different words whose ids a worker remembers, and characters of text it encodes together.
 _REMEMBERED = 1 << 18
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 def pack(ids: np.ndarray, fitting: float = FITTING) -> bytes:
@@ -95,6 +95,20 @@ def unpack(run: bytes | memoryview, first: int = 0, last: int | None = None) ->
     return np.concatenate(out)[first - first // BLOCK * BLOCK :][: last - first]
 
 
+class _Column:
+    """An array that grows at its end without being copied each time."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.held, self.size = values, len(values)
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.held):
+            self.held = np.concatenate([self.held[: self.size], np.empty(end, self.held.dtype)])
+        self.held[self.size : end] = values
+        self.size = end
+
+
 class _Encoder:
     """Encodes texts as the tokenizer does, remembering the ids of words.
 
@@ -119,8 +133,8 @@ class _Encoder:
 
     def forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.lengths = self.starts = self.uses = np.empty(0, np.int64)
+        self.ids = _Column(np.empty(0, np.uint32))
+        self.lengths, self.starts, self.uses = (_Column(np.empty(0, np.int64)) for _ in range(3))
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -154,27 +168,29 @@ class _Encoder:
             ids.append(together)
             lengths += np.diff(at, append=len(together)).tolist()
         self.words.update(zip([*first, *later], range(len(self.words), len(self.words) + len(new))))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.lengths = np.concatenate([self.lengths, np.array(lengths, np.int64)])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        long = np.array(lengths, np.int64)
+        self.starts.add(self.ids.size + np.cumsum(long) - long)
+        self.lengths.add(long)
+        self.uses.add(np.zeros(len(long), np.int64))
+        self.ids.add(np.concatenate([np.empty(0, np.uint32), *ids]))
 
     def _joined(self, words: list[str]) -> np.ndarray:
         at = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        self.uses[at] += 1
+        self.uses.held[at] += 1
         return self._taken(at)
 
     def _taken(self, at: np.ndarray) -> np.ndarray:
-        long = self.lengths[at]
-        return self.ids[np.repeat(self.starts[at] - np.cumsum(long) + long, long) + np.arange(long.sum())]
+        long = self.lengths.held[at]
+        return self.ids.held[np.repeat(self.starts.held[at] - np.cumsum(long) + long, long) + np.arange(long.sum())]
 
     def _keep_frequent(self) -> None:
         """Forget words that occurred in one text only; all, if most occurred in several."""
-        names, kept = list(self.words), np.flatnonzero(self.uses > 1)
+        names, kept = list(self.words), np.flatnonzero(self.uses.held[: self.uses.size] > 1)
         if len(kept) > _REMEMBERED // 2:
             return self.forget()
-        self.ids, self.lengths = self._taken(kept), self.lengths[kept]
-        self.starts, self.uses = np.cumsum(self.lengths) - self.lengths, np.zeros(len(kept), np.int64)
+        long = self.lengths.held[kept]
+        self.ids, self.lengths = _Column(self._taken(kept)), _Column(long)
+        self.starts, self.uses = _Column(np.cumsum(long) - long), _Column(np.zeros(len(kept), np.int64))
         self.words = {names[i]: place for place, i in enumerate(kept)}
 
 
