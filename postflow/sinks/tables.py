@@ -190,10 +190,11 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int | str, fmt: str = "parqu
 
 
 def read_epochs(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet",
-                options: dict[str, str] | None = None, after: int | None = None) -> DataFrame:
+                options: dict[str, str] | None = None, after: int | None = None, through: int | None = None) -> DataFrame:
     """All committed micro-batch rows under ``root``, with the columns of ``schema``.
 
-    With ``after``, only micro-batches with a greater number.  The log stays a table: however
+    ``after`` and ``through`` limit them to micro-batches with a greater number than the one and
+    at most the other.  The log stays a table: however
     many micro-batches there are, the session does not collect them.
     """
     stored = T.StructType(
@@ -206,6 +207,8 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
     data = spark.read.schema(stored).options(**(options or {})).format(fmt).load(root)
     if after is not None:  # prunes the scan to later folders
         data, log = (part.where(F.col(unit).cast("long") > after) for part, unit in ((data, "epoch"), (log, "unit")))
+    if through is not None:
+        data, log = (part.where(F.col(unit).cast("long") <= through) for part, unit in ((data, "epoch"), (log, "unit")))
     first = log.groupBy("unit").agg(F.min_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
     return data.join(first.select("attempt"), "attempt", "left_semi").select(*schema.fieldNames())
 
