@@ -287,7 +287,7 @@ def test_batch_ingest_lands_accepted_requests_by_utc_date(spark):
 def test_day_merge_does_not_shuffle_the_serving_table(spark, sf001):
     files = spark.read.parquet(f"{sf001}/landed_files.parquet")
     serving = spark.read.parquet(f"{sf001}/serving_posts.parquet")
-    updates = landing._as_serving(landing.clean_landed(landing.select_landing_day(files, "2025-03-14")))
+    updates = landing.as_serving(landing.clean_landed(landing.select_landing_day(files, "2025-03-14")))
     plan = _plan(landing.upsert(serving, updates))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     # The updates are checkpointed and broadcast, so no exchange reads the serving scan.
