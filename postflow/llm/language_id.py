@@ -108,7 +108,11 @@ def _linear_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, passes: int =
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each language; rows without text or language teach nothing."""
+    """Learn from about ``per_language`` rows of each language; rows without text or language teach nothing.
+
+    Every language is learned, however rare.  There is a machine for each two families and each
+    two languages of a family, so the model grows with the square of their number.
+    """
 
     @F.arrow_udf("array<float>")
     def trigram_shares(texts: pa.Array) -> pa.Array:

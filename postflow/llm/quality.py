@@ -9,6 +9,8 @@ have no stable histogram and are not judged by it.  Every step is a Spark SQL ex
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,6 @@ MOST_REPEATED = 30
 #: Words from which the histograms are judged, and the distance that rejects a text.
 JUDGED_WORDS = 50
 MOST_DISTANCE = 0.2
-#: Languages whose references are kept, by number of texts.
-LANGUAGES = 200
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -89,14 +89,18 @@ def measure(documents: DataFrame, text: str = "text", key: str = "doc_id", langu
     return counts.withColumn("characters", F.array(*named, rest).cast("array<long>")).drop("length", "capitals", "digits", "marks")
 
 
-def _divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram and a reference with the sum 1."""
+def _shares(counts: Column) -> Column:
     total = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda s, x: s + x), F.lit(1))
+    return F.transform(counts, lambda x: x / total)
+
+
+def _divergence(shares: Column, reference: Column, bins: int) -> Column:
+    """Jensen-Shannon distance (0 to 1) between two histograms of ``bins`` shares."""
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
     terms = []
-    for k, q in enumerate(reference):
-        p = counts[k] / total
-        terms.append(part(p, (p + q) / 2) + part(F.lit(q), (p + q) / 2))
+    for k in range(bins):
+        p, q = shares[k], reference[k]
+        terms.append(part(p, (p + q) / 2) + part(q, (p + q) / 2))
     return F.sqrt(F.greatest(sum(terms[1:], terms[0]) / 2, F.lit(0.0)))
 
 
@@ -107,17 +111,20 @@ def judge(documents: DataFrame, text: str = "text", key: str = "doc_id", languag
     ``MOST_REPEATED`` % of them in repeated windows.  ``distance`` is the mean of both
     histograms' distances to the nearest language; it is null for texts of fewer than
     ``JUDGED_WORDS`` words, which it does not reject, and if no row names its language.
+    Every language in the table is a reference; each is eleven numbers that all tasks get.
     """
     work_root(documents.sparkSession)
     rows = measure(documents, text, key, language).checkpoint()
     bins = {"characters": 6, "common": len(COMMON_WORDS) + 1}
     sums = [F.sum(F.col(name)[k]).alias(f"{name}{k}") for name, n in bins.items() for k in range(n)]
-    known = rows.where("language is not null and n_words > 0").groupBy("language").agg(F.count("*").alias("n"), *sums)
-    distances = []
-    for r in known.orderBy(F.desc("n"), "language").limit(LANGUAGES).collect():
-        shares = {name: [r[f"{name}{k}"] / max(1, sum(r[f"{name}{j}"] for j in range(n))) for k in range(n)] for name, n in bins.items()}
-        distances.append((_divergence(F.col("characters"), shares["characters"]) + _divergence(F.col("common"), shares["common"])) / 2)
-    nearest = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    known = rows.where("language is not null and n_words > 0").groupBy("language").agg(*sums)
+    references = []
+    for r in known.collect():
+        references.append({name: [r[f"{name}{k}"] / max(1, sum(r[f"{name}{j}"] for j in range(n))) for k in range(n)] for name, n in bins.items()})
+    # One constant, however many languages there are.
+    table = F.from_json(F.lit(json.dumps(references)), "array<struct<characters: array<double>, common: array<double>>>")
+    nearest = F.array_min(F.transform(table, lambda r: sum(_divergence(F.col(f"{name}_shares"), r[name], n) for name, n in bins.items()) / 2))
+    rows = rows.withColumns({f"{name}_shares": _shares(F.col(name)) for name in bins})
     rows = rows.withColumn("distance", F.when(F.col("n_words") >= JUDGED_WORDS, nearest))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most_distance)

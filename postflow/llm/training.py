@@ -11,14 +11,14 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 4 == 2
 
 
-def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int, max_labels: int = 1000) -> DataFrame:
+def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, chosen by a hash of ``key``, with a ``weight`` column.
 
     A rarer label keeps all its rows.  ``weight`` is the number of rows each chosen
-    row stands for.  Labels beyond the ``max_labels`` most frequent are left out, as
-    are rows without a label; the result is empty if no row has one.
+    row stands for.  Rows without a label are left out; the result is empty if no row has one.
+    The session reads one number per label.
     """
-    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels)
+    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).count()
     weights = {r[0]: max(1.0, r[1] / per_label) for r in sizes.collect()}
     if not weights:
         return rows.withColumn("weight", F.lit(1.0)).limit(0)

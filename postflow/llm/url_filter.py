@@ -25,8 +25,8 @@ UNWANTED_WORDS = (
     "loan loans payday crypto replica ads adserver banner track tracker tracking clicks spam warez torrent"
 ).split()
 PER_LABEL = 5000
-#: Suffixes whose frequency is kept.
-SUFFIXES = 1000
+#: Suffixes up to which their shares are sent to every task instead of being joined by a shuffle.
+BROADCAST_SUFFIXES = 100_000
 FEATURES = ["url_length", "host_length", "path_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens", "suffix_length", "suffix_share"]
 
 
@@ -52,27 +52,30 @@ def deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.coalesce(*texts, none), F.coalesce(*verdicts, none)
 
 
-def _features(rows: DataFrame, suffixes: dict[str, float]) -> DataFrame:
+def _suffix(host: Column | str) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
+def _features(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the features to rows with ``url``, ``host`` and ``path``; a null URL has those of an empty one."""
+    rows = rows.join(suffixes, _suffix("host") == F.col("known_suffix"), "left").drop("known_suffix")
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     size = F.greatest(F.length(url), F.lit(1))
     count = lambda text, signs: F.length(text) - F.length(F.translate(text, signs, ""))
     share = lambda c: (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / size
     entropy = F.aggregate(F.array_distinct(F.split(url, "")), F.lit(0.0), lambda sum_, c: sum_ - F.when((c != "") & (share(c) > 0), share(c) * F.log2(share(c))).otherwise(0.0))
-    suffix = F.substring_index(host, ".", -1)
-    known = F.create_map(*[F.lit(x) for pair in suffixes.items() for x in pair])[suffix] if suffixes else F.lit(None)
     values = [
-        F.length(url), F.length(host), F.length(path), count(path, "/"), count(host, ".") + 1, count(url, "0123456789") / size, entropy, count(url, "&=?"), count(host, "-"), F.length(suffix),
-        F.coalesce(known.cast("double"), F.lit(0.0)),
+        F.length(url), F.length(host), F.length(path), count(path, "/"), count(host, ".") + 1, count(url, "0123456789") / size, entropy, count(url, "&=?"), count(host, "-"), F.length(_suffix(host)),
+        F.coalesce("suffix_share", F.lit(0.0)),
     ]
     return rows.withColumns({name: value.cast("double") for name, value in zip(FEATURES, values)})
 
 
 @dataclass
 class UrlModel:
-    """Without trees, no URL is unwanted."""
+    """``suffixes`` holds each ``known_suffix`` with its ``suffix_share`` of all URLs.  Without trees, no URL is unwanted."""
 
-    suffixes: dict[str, float]
+    suffixes: DataFrame
     trees: GBTClassificationModel | None
 
 
@@ -82,10 +85,12 @@ def fit(urls: DataFrame, url: str = "url", per_label: int = PER_LABEL) -> UrlMod
     host, path = host_and_path(F.col(url))
     rows = urls.select(F.col(url).alias("url"), host.alias("host"), path.alias("path")).where("host <> ''")
     rows = rows.withColumn("label", F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, UNWANTED_WORDS))).cast("int"))
-    top = rows.groupBy(F.substring_index("host", ".", -1).alias("suffix")).count().orderBy(F.desc("count"), "suffix").limit(SUFFIXES).collect()
-    suffixes = {r[0]: r[1] / sum(t[1] for t in top) for r in top}
+    counts = rows.groupBy(_suffix("host").alias("known_suffix")).count().checkpoint()
+    known, total = counts.agg(F.count("*"), F.sum("count")).first()
+    suffixes = counts.select("known_suffix", (F.col("count") / F.lit(total)).alias("suffix_share"))
+    suffixes = F.broadcast(suffixes) if known <= BROADCAST_SUFFIXES else suffixes
     sample = bounded_sample(rows, "label", "url", per_label)
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(sample, suffixes)).select("label", "weight", "features").coalesce(1).checkpoint()
+    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(sample, suffixes)).select("label", "weight", "features").checkpoint().coalesce(1)
     if sample.select("label").distinct().count() < 2:
         return UrlModel(suffixes, None)
     return UrlModel(suffixes, GBTClassifier(labelCol="label", weightCol="weight", maxIter=15, maxDepth=4, seed=7).fit(sample))

@@ -5,6 +5,7 @@ All addresses, numbers and odd texts are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -107,6 +108,25 @@ def test_quality_counts(spark):
         assert r["base_failed"] == failed and not (failed and r["kept"])
 
 
+def _distance(counts, reference):
+    p, q = ([x / max(1, sum(row)) for x in row] for row in (counts, reference))
+    return math.sqrt(max(0, sum(x * math.log2(2 * x / (x + y)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x) / 2))
+
+
+def test_each_text_is_measured_against_every_language(spark):
+    draw = random.Random(9)
+    words = ["the", "und", "les", "Los", "x1", "7", "word", "A,", "#"]
+    rows = [(k, " ".join(draw.choices(words[k % 7 :] if k % 3 else words, k=60)), f"lang{k}") for k in range(450)]
+    rows.append((450, "7%7 " + " ".join("#" * (k + 1) for k in range(80)), None))  # only signs: far from every language
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    measured = {r["id"]: r for r in quality.measure(documents).collect()}
+    got = {r["doc_id"]: r for r in quality.judge(documents).collect()}
+    for k in (0, 1, 210, 449, 450):
+        distances = [(_distance(measured[k]["characters"], measured[j]["characters"]) + _distance(measured[k]["common"], measured[j]["common"])) / 2 for j in range(450)]
+        assert abs(got[k]["distance"] - min(distances)) < 1e-9
+    assert got[449]["kept"] and not got[450]["kept"] and not got[450]["base_failed"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.judge(none).isEmpty()
