@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 
 from postflow.operators.dedup import distinct_rows
 from postflow.operators.selection import page, sample_fraction, sample_with_replacement
-from postflow.plans import changes, landing, posts, requests, serving, topic
+from postflow.plans import changes, landing, posts, reach, requests, search, serving, topic
 from postflow.plans.history import version_history
+from postflow.plans.pages import PagedTable
 from postflow.plans import stream_table as layers
 from postflow.plans.trace import trace_posts
 from postflow.schemas import CLEANED_COLUMNS, POST_FIELDS, POST_TOPIC, RAW_POST, STREAM_COLUMNS
@@ -33,6 +34,7 @@ from postflow.sources.tables import read_table, stream_path, stream_table, table
 from postflow.sources.topic import TopicSource, read_topic, stream_topic
 from postflow.streaming import jobs
 from postflow.streaming.counts import count_posts_by_hour, read_post_counts
+from postflow.streaming.lost_requests import LOST_REQUESTS, end_waits, list_lost_requests
 from postflow.workspace import new_run_dir
 
 
@@ -271,6 +273,17 @@ def stream_ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_requests(spark, sink)
 
 
+def match_requests_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted requests whose message never reached the API's topic, found while both are streamed."""
+    run_dir = new_run_dir(spark, "match_requests_to_messages")
+    for ended in (False, True):
+        if ended:
+            end_waits(spark, f"{run_dir}/ended")
+        requests_, messages = (stream_table(spark, tables_dir, name) for name in ("post_requests", "api_messages"))
+        list_lost_requests(requests_, messages, f"{run_dir}/lost", f"{run_dir}/ended", _run(run_dir))
+    return read_parquet_or_empty(spark, f"{run_dir}/lost", LOST_REQUESTS)
+
+
 # ---------------------------------------------------------------- source table
 
 
@@ -450,6 +463,13 @@ def post_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(_messages(spark, tables_dir))
 
 
+def tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posts carried each tag in the last 1, 7 and 28 days, estimated from daily summaries."""
+    run_dir = new_run_dir(spark, "tag_reach")
+    reach.add_summaries(_messages(spark, tables_dir), f"{run_dir}/summaries", 0)
+    return reach.tag_reach(reach.read_summaries(spark, f"{run_dir}/summaries"))
+
+
 def stream_post_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and posts per hour and category, counted while the topic is streamed."""
     run_dir = new_run_dir(spark, "stream_post_counts_by_hour")
@@ -508,6 +528,21 @@ def page_serving_rows(spark: SparkSession, tables_dir: str, offset: int = 20, n:
     return serving.page_rows(_serving(spark, tables_dir), offset, n)
 
 
+def page_serving_deep(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The serving table stored by key with an index of its pages; the index."""
+    run_dir = new_run_dir(spark, "page_serving_deep")
+    return PagedTable(spark, run_dir, "site_index", n).store(_serving(spark, tables_dir))
+
+
+def search_posts(spark: SparkSession, tables_dir: str, searches: DataFrame | None = None, n: int = 10) -> DataFrame:
+    """The best posts for each text in the column ``search``; without ``searches``, for every tag of the table."""
+    run_dir = new_run_dir(spark, "search_posts")
+    index = search.index_posts(_serving(spark, tables_dir), VersionedTable(spark, f"{run_dir}/words"))
+    if searches is None:
+        searches = _serving(spark, tables_dir).select(F.explode("tags").alias("search")).distinct()
+    return search.search_posts(index, searches, n)
+
+
 def sort_by_category(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` serving rows by category, ranked."""
     return serving.sort_by_category(_serving(spark, tables_dir), n)

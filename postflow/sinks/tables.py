@@ -110,20 +110,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/commits"
 
-    def _latest(self):
+    def _latest(self, version: int | None = None):
         try:
             log = self.spark.read.schema(self._LOG_SCHEMA).json(self.log_path)
         except AnalysisException:  # nothing committed yet
             return None
+        log = log if version is None else log.where(F.col("version") == version)
         return log.orderBy(F.col("version").desc()).first()
 
     def current_version(self) -> int | None:
         latest = self._latest()
         return None if latest is None else latest["version"]
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest committed version, or ``None`` (or no rows of ``schema``) if none."""
-        latest = self._latest()
+    def read(self, schema: T.StructType | None = None, version: int | None = None) -> DataFrame | None:
+        """The latest committed version, or the one numbered ``version``; ``None`` (or no rows of ``schema``) if there is none."""
+        latest = self._latest(version)
         if latest is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -13,6 +13,7 @@ import hashlib
 import json
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -830,3 +831,60 @@ def stream_post_counts_by_hour(d):
     for m in _good_messages(d):
         seen.setdefault((m["timestamp"] // 3_600_000_000 * 3_600_000_000, m["category"]), []).append(m["index"])
     return [(hour, category, len(indexes), len(set(indexes))) for (hour, category), indexes in seen.items()]
+
+
+def match_requests_to_messages(d):
+    sent = defaultdict(list)
+    for m in load(d, "api_messages"):
+        sent[m["request_id"]].append(m["timestamp"])
+    out = []
+    for r in load(d, "post_requests"):
+        reason, fields = judge_body(r["body"])
+        if reason is None and not any(abs(t - r["received_at"]) <= 3_600_000_000 for t in sent[r["request_id"]]):
+            out.append((r["request_id"], r["received_at"], *[fields[f] for f in FIELDS]))
+    return out
+
+
+def _words(text):
+    runs = "".join(c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in text or "")
+    return [w.lower() for w in runs.split()]
+
+
+def search_posts(d):
+    posts = [(r["site_index"], Counter(_words(r["title"]) + _words(r["description"]))) for r in load(d, "serving_posts")]
+    holders = defaultdict(list)
+    for at, (_, words) in enumerate(posts):
+        for word in words:
+            holders[word].append(at)
+    mean = sum(words.total() for _, words in posts) / max(1, len(posts))
+    out = []
+    for search in {t for r in load(d, "serving_posts") for t in r["tags"] or () if t is not None}:
+        scores = defaultdict(float)
+        for word in set(_words(search)):
+            n = len(holders[word])
+            for at in holders[word]:
+                f, length = posts[at][1][word], posts[at][1].total()
+                scores[posts[at][0]] += math.log(1 + (len(posts) - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)
+        best = sorted((-round(score, 6), key) for key, score in scores.items())[:10]
+        out += [(search, rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
+    return out
+
+
+def page_serving_deep(d, n=10):
+    keys = sorted(r["site_index"] for r in load(d, "serving_posts"))
+    pages = [keys[at : at + n] for at in range(0, len(keys), n)]
+    return [(number, page[0], page[-1], len(page)) for number, page in enumerate(pages, 1)]
+
+
+def tag_reach(d):
+    held = defaultdict(lambda: defaultdict(set))
+    for m in _good_messages(d):
+        for tag in set(split(m["tag_list"]) or ()) - {""}:
+            held[tag][m["timestamp"] // 86_400_000_000].add(m["index"])
+    out = []
+    for tag, days in held.items():
+        for day in days:
+            over = lambda first, last: set().union(*[days.get(day + k, ()) for k in range(first, last + 1)])
+            spans = over(0, 0), over(-6, 0), over(-27, 0), over(-6, 0) & over(-13, -7)
+            out.append((tag, utc_day(day * 86_400_000_000), *[float(len(s)) for s in spans]))
+    return out

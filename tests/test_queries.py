@@ -30,6 +30,7 @@ DIRECT = [
     "dedup_stream_table", "latest_per_key_stream_table", "reconcile_batch_stream", "combined_serving_view",
     "stream_table_repeats_by_day", "read_serving_table", "trace_posts_across_layers",
     "post_version_history", "stream_post_counts_by_hour", "push_serving_changes",
+    "match_requests_to_messages", "page_serving_deep", "tag_reach",
 ]
 
 # Jobs whose message values compare by parsed JSON, not bytes.
@@ -70,6 +71,10 @@ def test_messages_match_by_parsed_value(spark, tables, name):
     assert got == want, f"{name}: {sum((want - got).values())} missing, {sum((got - want).values())} extra"
 
 
+def test_search_matches_statement(spark, sf001):
+    assert multiset(rows(queries.search_posts(spark, sf001))) == multiset(brute.search_posts(sf001))
+
+
 def test_sample_fraction_bounds(spark, tables):
     out = rows(queries.sample_source_fraction(spark, tables))
     lo, hi = brute.sample_bounds(len(_raw_posts(tables)))
