@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from postflow.operators.dedup import distinct_rows
 from postflow.operators.selection import page, sample_fraction, sample_with_replacement
-from postflow.plans import changes, landing, posts, reach, requests, search, serving, topic
+from postflow.plans import changes, erasure, landing, posts, reach, requests, search, serving, topic
 from postflow.plans.history import version_history
 from postflow.plans.pages import PagedTable
 from postflow.plans import stream_table as layers
@@ -594,6 +594,17 @@ def serving_table_with_pending_deltas(spark: SparkSession, tables_dir: str) -> D
     return layers.serving_with_pending(_serving(spark, tables_dir), *_writes_and_commits(spark, tables_dir))
 
 
+def erase_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the landing archive, the serving table and the stream table without the posts to erase; what was taken out."""
+    run_dir = new_run_dir(spark, "erase_posts")
+    keys = erasure.erased_keys(read_table(spark, tables_dir, "erasure_requests"))
+    found = erasure.erase_records(_files(spark, tables_dir), keys, VersionedTable(spark, f"{run_dir}/landed_files")).withColumnRenamed("path", "place")
+    for place, rows in {"serving_posts": _serving(spark, tables_dir), "stream_posts": _stream_posts(spark, tables_dir)}.items():
+        removed = erasure.erase_rows(rows, keys, VersionedTable(spark, f"{run_dir}/{place}"))
+        found = found.unionByName(removed.withColumn("place", F.lit(place)))
+    return found.select("place", "site_index", "removed")
+
+
 def related_tags(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """For each tag, the tags that most often share a post with it."""
     return serving.related_tags(_serving(spark, tables_dir), n)

@@ -888,3 +888,23 @@ def tag_reach(d):
             spans = over(0, 0), over(-6, 0), over(-27, 0), over(-6, 0) & over(-13, -7)
             out.append((tag, utc_day(day * 86_400_000_000), *[float(len(s)) for s in spans]))
     return out
+
+
+def _post_named(value):
+    """The key a record's index gives, as the API reads it."""
+    index = value.get("index") if isinstance(value, dict) else None
+    if isinstance(index, str) and re.fullmatch(r"-?[0-9]+", index):
+        index = int(index)
+    return index if is_int32(index) else None
+
+
+def erase_posts(d):
+    erased, removed = {r["site_index"] for r in load(d, "erasure_requests")}, Counter()
+    for file in load(d, "landed_files"):
+        for line in (file["content"] or "").split("\n"):
+            value = _loads(line)[1]
+            for record in value if isinstance(value, list) else [value]:
+                removed[file["path"], _post_named(record)] += 1
+    for table in ("serving_posts", "stream_posts"):
+        removed.update((table, r["site_index"]) for r in load(d, table))
+    return [(place, key, n) for (place, key), n in removed.items() if key in erased]

@@ -30,7 +30,7 @@ DIRECT = [
     "dedup_stream_table", "latest_per_key_stream_table", "reconcile_batch_stream", "combined_serving_view",
     "stream_table_repeats_by_day", "read_serving_table", "trace_posts_across_layers",
     "post_version_history", "stream_post_counts_by_hour", "push_serving_changes",
-    "match_requests_to_messages", "page_serving_deep", "tag_reach",
+    "match_requests_to_messages", "page_serving_deep", "tag_reach", "erase_posts",
 ]
 
 # Jobs whose message values compare by parsed JSON, not bytes.

@@ -1,4 +1,4 @@
-"""Searching posts, deep pages, the reach of tags and lost requests: parts, restarts and what is read."""
+"""Searching posts, deep pages, the reach of tags, lost requests and erasure: parts, restarts and what is read."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from postflow.plans import reach
+from postflow.plans import erasure, reach
 from postflow.plans.pages import PagedTable
 from postflow.plans.search import index_posts, search_posts
 from postflow.sinks.tables import VersionedTable
@@ -74,3 +74,26 @@ def test_lost_requests_over_batches_and_restarts(spark):
         requests, messages = (stream_table(spark, root, name) for name in times)
         list_lost_requests(requests, messages, f"{root}/lost", f"{root}/ended", StreamRun(checkpoint=f"{root}/checkpoint"))
     assert multiset(rows(spark.read.schema(LOST_REQUESTS).parquet(f"{root}/lost"))) == multiset(brute.match_requests_to_messages(tables))
+
+
+def test_erasing_leaves_everything_else(spark):
+    # Made-up files: a text index, an array of two posts, broken lines, an empty file.
+    contents = {
+        "a": '{"index": 53, "title": "x"}', "b": '[{"index":"53"},{"index":7,"title":"é 1"}]\n\n{"index": 53', "c": '{"index": 7}\n{"index": 53.0}\n', "d": "",
+        "e": '{"index": 8}\n[{"index": 53}]', "f": '{"index": 8}\n{"index": 9}', "g": None,
+    }
+    files = spark.createDataFrame([(p, c, len((c or "").encode())) for p, c in contents.items()], "path string, content string, size_bytes long")
+    keys = erasure.erased_keys(spark.createDataFrame([(53,), (53,), (9,), (None,), (1000,)], "site_index long"))
+    store = VersionedTable(spark, _folder())
+    found = erasure.erase_records(files, keys, store)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 53, 1), ("b", 53, 1), ("e", 53, 1), ("f", 9, 1)]
+    left = {r["path"]: r["content"] for r in store.read().collect()}
+    assert left == {"b": '[{"index":7,"title":"é 1"}]\n\n{"index": 53', "c": contents["c"], "d": "", "e": '{"index": 8}', "f": '{"index": 8}', "g": None}
+    assert all(r["size_bytes"] == len((r["content"] or "").encode()) for r in store.read().collect())
+    assert erasure.erase_records(store.read(), keys, store).isEmpty() and store.current_version() == 1
+
+    rows = spark.createDataFrame([(53, "a"), (53, "a"), (None, "b"), (7, "c")], "site_index int, title string")
+    table = VersionedTable(spark, _folder())
+    assert [tuple(r) for r in erasure.erase_rows(rows, keys, table).collect()] == [(53, 2)]
+    assert {tuple(r) for r in table.read().collect()} == {(None, "b"), (7, "c")}
+    assert erasure.erase_rows(table.read(), keys, table).isEmpty() and table.current_version() == 1
