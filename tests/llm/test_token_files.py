@@ -65,6 +65,8 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch):
         start += len(r["ids"])
         if r["doc_id"] != 3:
             assert r["ids"] == [*whole.encode(own[r["doc_id"]], add_special_tokens=False).ids, 2]
+    packed = token_files.read(spark, folder, as_bytes=True).orderBy("start").collect()
+    assert [(r["doc_id"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in packed] == [(r["doc_id"], r["start"], r["ids"]) for r in got]
     everything = [i for r in got for i in r["ids"]]
     for first, last in ((0, 10), (2990, 7001), (start - 5, start + 5), (start, start + 5)):
         assert token_files.read_span(spark, folder, first, last).tolist() == everything[first:last]
